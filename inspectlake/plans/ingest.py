@@ -34,6 +34,11 @@ DEFAULT_ROW_LIMIT = 1_000_000
 NUMERIC_AND_DATE = [n for n, t in CITATION_FIELDS if t.typeName() in ("double", "timestamp_ntz")]
 
 
+def quarantine_path(lake: str, label: str) -> str:
+    """Untypable records of a snapshot, in a folder beside the lake."""
+    return f"{lake.rstrip('/')}_quarantine/{label}"
+
+
 def capped_records(records: DataFrame, limit: Column | int) -> DataFrame:
     """The ``limit`` smallest positions with their record, and whether the cap cut any.
 
@@ -153,7 +158,7 @@ def extract_to_lake(spark: SparkSession, raw: DataFrame, runs: DataFrame, lake:
         log.warning("snapshot %s: row limit reached, later records were not extracted", label)
     for row in conform_report(kept).where("status <> 'typed' OR bad > 0").collect():
         log.warning("snapshot %s: column %s is %s with %d unconvertible values", label, row.column_name, row.status, row.bad)
-    write_parquet(quarantine(kept), f"{lake.rstrip('/')}/{label}.quarantine")
+    write_parquet(quarantine(kept), quarantine_path(lake, label))
     path = write_snapshot(typed_records(kept).sortWithinPartitions("record_position"), lake, label)
     return spark.read.parquet(path)
 
@@ -183,7 +188,7 @@ def quarantine_bad_records_job(spark: SparkSession, data_dir: str, run_id: int |
     runs = read_extract_runs(spark, data_dir)
     run = newest_run(runs) if run_id is None else F.lit(run_id)
     label = runs.where(F.col("run_id") == run).select(snapshot_label(F.col("run_day"))).first()[0]
-    path = f"{run_dir(spark, 'lake')}/{label}.quarantine"
+    path = quarantine_path(run_dir(spark, "lake"), label)
     write_parquet(quarantine(unique_records(read_api_records(spark, data_dir), run)), path)
     return spark.read.parquet(path)
 

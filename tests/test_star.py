@@ -4,7 +4,7 @@ from pyspark.sql import Row
 from inspectlake.operators.quality import DataQualityError, check_not_null
 from inspectlake.plans import star
 from inspectlake.schema import CITATION_SCHEMA
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, normalized
 
 CASES = [
     (star.dim_cuisine_job, star.DIM_CUISINE_SQL),
@@ -78,15 +78,15 @@ def test_ids_do_not_depend_on_partitioning(spark, sf_dir):
     staged = star._staged(spark, sf_dir)
     one = star.dim_location(staged.coalesce(1)).collect()
     many = star.dim_location(staged.repartition(13)).collect()
-    assert sorted(one) == sorted(many)
+    assert normalized(one) == normalized(many)
 
 
 def test_build_twice_gives_identical_tables(spark, sf_dir):
     warehouse = star._fresh_warehouse(spark, sf_dir, "twice")
     star.build_star_schema(warehouse)
-    first = {t: sorted(warehouse.table(t).collect()) for t in ("dim_location", "dim_violation")}
+    first = {t: normalized(warehouse.table(t).collect()) for t in ("dim_location", "dim_violation")}
     star.build_star_schema(warehouse)
-    second = {t: sorted(warehouse.table(t).collect()) for t in ("dim_location", "dim_violation")}
+    second = {t: normalized(warehouse.table(t).collect()) for t in ("dim_location", "dim_violation")}
     assert first == second
 
 
