@@ -236,12 +236,12 @@ def _bad(name: str, kind: str) -> str:
     return f"{_text(name)} IS NOT NULL AND ({_typed(name, kind)}) IS NULL"
 
 
-_TYPED_COLUMNS = ",\n  ".join(f"{_typed(n, t.typeName())} AS {n}" for n, t in CITATION_FIELDS)
+TYPED_COLUMNS_SQL = ",\n  ".join(f"{_typed(n, t.typeName())} AS {n}" for n, t in CITATION_FIELDS)
 
 EXTRACT_TO_LAKE_SQL = "WITH " + _RUN_RECORDS + f"""
 , kept AS (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY pos) AS rn FROM obj) WHERE rn <= (SELECT n FROM lim))
 SELECT pos AS record_position,
-  {_TYPED_COLUMNS},
+  {TYPED_COLUMNS_SQL},
   CASE WHEN is_object THEN CAST(json_extract(record, '$.location_point1') AS VARCHAR) END AS location_point1
 FROM kept
 """
