@@ -217,6 +217,44 @@ def build_star_schema_job(spark: SparkSession, data_dir: str, target: str = "pro
     return build_star_schema(_fresh_warehouse(spark, data_dir, "star", target))
 
 
+def stage_inspections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _staged(spark, data_dir)
+
+
+def distinct_cuisines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_cuisines(_staged(spark, data_dir))
+
+
+def distinct_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_violations(_staged(spark, data_dir))
+
+
+def distinct_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_locations(_staged(spark, data_dir))
+
+
+def join_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged citations with the id of every location they match."""
+    staged = _staged(spark, data_dir)
+    return lookup_join(staged, _location_ids(dim_location(staged)), LOCATION_KEYS).select(
+        "location_id", *CITATION_COLUMNS
+    )
+
+
+def join_cuisine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    return lookup_join(staged, _cuisine_ids(dim_cuisine(staged)), ["cuisine_description"]).select(
+        "cuisine_id", *CITATION_COLUMNS
+    )
+
+
+def join_violation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    return lookup_join(staged, _violation_ids(dim_violation(staged)), ["violation_code"]).select(
+        "violation_id", *CITATION_COLUMNS
+    )
+
+
 def check_unique_camis_job(spark: SparkSession, data_dir: str, severity: str = "warn") -> DataFrame:
     return check_unique(_staged(spark, data_dir), "camis", severity)
 
@@ -306,6 +344,24 @@ UNION ALL SELECT 'fact_inspect', 'violation_id_exists',
        count(*) FILTER (WHERE violation_id IS NULL OR violation_id NOT IN (SELECT violation_id FROM dv)) FROM fact
 """
 
+_STAGED_COLUMNS = ", ".join(f"s.{c}" for c in CITATION_COLUMNS)
+
+STAGE_INSPECTIONS_SQL = "SELECT " + ", ".join(CITATION_COLUMNS) + " FROM citations"
+DISTINCT_CUISINES_SQL = "SELECT DISTINCT cuisine_description FROM citations"
+DISTINCT_VIOLATIONS_SQL = "SELECT DISTINCT violation_code, violation_description FROM citations"
+DISTINCT_LOCATIONS_SQL = "WITH " + _DIMENSIONS_SQL + "SELECT * EXCLUDE (location_id) FROM dl"
+JOIN_LOCATION_SQL = "WITH " + _DIMENSIONS_SQL + f"""
+SELECT l.location_id, {_STAGED_COLUMNS} FROM citations s
+JOIN dl l ON s.boro = l.boro AND s.building = l.building AND s.street = l.street
+         AND s.zipcode = l.zipcode AND s.phone = l.phone
+"""
+JOIN_CUISINE_SQL = "WITH " + _DIMENSIONS_SQL + f"""
+SELECT c.cuisine_id, {_STAGED_COLUMNS} FROM citations s JOIN dc c ON s.cuisine_description = c.cuisine_description
+"""
+JOIN_VIOLATION_SQL = "WITH " + _DIMENSIONS_SQL + f"""
+SELECT v.violation_id, {_STAGED_COLUMNS} FROM citations s JOIN dv v ON s.violation_code = v.violation_code
+"""
+
 CHECK_UNIQUE_CAMIS_SQL = """
 SELECT camis, count(*) AS rows FROM citations WHERE camis IS NOT NULL GROUP BY camis HAVING count(*) > 1
 """

@@ -16,6 +16,13 @@ CASES = [
     (star.star_schema_integrity_job, star.STAR_SCHEMA_INTEGRITY_SQL),
     (star.check_unique_camis_job, star.CHECK_UNIQUE_CAMIS_SQL),
     (star.check_not_null_camis_job, star.CHECK_NOT_NULL_CAMIS_SQL),
+    (star.stage_inspections_job, star.STAGE_INSPECTIONS_SQL),
+    (star.distinct_cuisines_job, star.DISTINCT_CUISINES_SQL),
+    (star.distinct_violations_job, star.DISTINCT_VIOLATIONS_SQL),
+    (star.distinct_locations_job, star.DISTINCT_LOCATIONS_SQL),
+    (star.join_location_job, star.JOIN_LOCATION_SQL),
+    (star.join_cuisine_job, star.JOIN_CUISINE_SQL),
+    (star.join_violation_job, star.JOIN_VIOLATION_SQL),
 ]
 
 
