@@ -10,8 +10,9 @@ one record's position and its JSON text, ready for
 
 Transports: ``url`` fetches ``<url>?$limit=&$offset=&$order=`` over HTTP(S)
 with an optional app token; ``path`` reads page files named
-``page-<offset>.jsonl`` (one JSON object per line) from a folder, which is how
-fetched pages are replayed and tested.
+``page-<offset>.jsonl`` (one JSON object per line) from a folder, or the
+folders ``offset=<offset>/`` that ``DataFrame.write.partitionBy("offset").text``
+produces, which is how fetched pages are replayed and tested.
 """
 
 from __future__ import annotations
@@ -77,9 +78,19 @@ class InspectionApiReader(DataSourceReader):
 
     def _fetch_file(self, offset: int, size: int) -> list[str]:
         folder = self.options["path"]
+        if folder.startswith("file:"):
+            folder = urllib.parse.urlparse(folder).path
+        written = os.path.join(folder, f"offset={offset}")
+        if os.path.isdir(written):
+            lines: list[str] = []
+            for name in sorted(n for n in os.listdir(written) if not n.startswith((".", "_"))):
+                with open(os.path.join(written, name), encoding="utf-8") as handle:
+                    lines.extend(line.rstrip("\n") for line in handle if line.strip())
+            return lines[:size]
         path = page_file(folder, offset)
         if not os.path.exists(path):
             later = [n for n in os.listdir(folder) if n.startswith("page-") and n > os.path.basename(path)]
+            later += [n for n in os.listdir(folder) if n.startswith("offset=") and int(n[7:]) > offset]
             if not later:
                 return []  # past the last page: the source has no more records
         with open(path, encoding="utf-8") as handle:
