@@ -2,10 +2,12 @@
 
 A lookup is broadcast only after its row count is measured below a bound.
 Otherwise the join shuffles, and keys that carry a large share of the rows
-(one permit can hold a third of them) are salted: their rows are spread over
-``salt_buckets`` buckets by a hash of the row, and their lookup rows are
-copied into every bucket. Hot keys are found by a partial-then-final count of
-the key columns, so the hot-key list is bounded by rows / ``hot_key_rows``.
+(one permit can hold a third of them) are salted: a hot key's rows are spread
+by a hash of the row over as many buckets as it has multiples of
+``hot_key_rows``, so no bucket holds more than about ``hot_key_rows`` of them,
+and its lookup rows are copied into every one of its buckets. Hot keys are
+found by a partial-then-final count of the key columns, so the hot-key list
+is bounded by rows / ``hot_key_rows``.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
 HOT_KEY_ROWS = 1_000_000
-SALT_BUCKETS = 64
 
 
 def lookup_join(
@@ -27,7 +28,6 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on equal, non-null ``keys``."""
     keys = list(keys)
@@ -37,21 +37,18 @@ def lookup_join(
         rows.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= hot_key_rows)
-        .select(*keys, F.lit(True).alias("_hot"))
+        .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("long").alias("_buckets"))
     )
     if hot.count() == 0:
         return rows.join(lookup, keys, how)
     # The hot-key list holds at most (row count / hot_key_rows) keys.
     spread = rows.join(F.broadcast(hot), keys, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salt_buckets)))
-        .otherwise(F.lit(0)),
+        F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_buckets")), F.lit(0).cast("long")),
     )
     copies = lookup.join(F.broadcast(hot), keys, "left").withColumn(
         "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_buckets"), F.lit(1).cast("long")) - 1)),
     )
-    joined = spread.drop("_hot").join(copies.drop("_hot"), [*keys, "_salt"], how)
+    joined = spread.drop("_buckets").join(copies.drop("_buckets"), [*keys, "_salt"], how)
     return joined.drop("_salt")
