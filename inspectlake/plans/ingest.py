@@ -19,7 +19,6 @@ from inspectlake.schema import CITATION_COLUMNS, CITATION_FIELDS
 from inspectlake.sinks.lake import snapshot_label, write_parquet, write_snapshot
 from inspectlake.sources.records import (
     newest_run,
-    run_row_limit,
     typed_records,
     unconvertible_flags,
     unique_records,
@@ -39,17 +38,24 @@ def quarantine_path(lake: str, label: str) -> str:
     return f"{lake.rstrip('/')}_quarantine/{label}"
 
 
-def capped_records(records: DataFrame, limit: Column | int) -> DataFrame:
+def capped_records(records: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` smallest positions with their record, and whether the cap cut any.
 
-    Positions are numbered by a distributed range sort, so the cap never
-    gathers records into one task.
+    The records are counted first; only a run with more than ``limit``
+    positions is numbered, by a distributed range sort, so the cap never
+    gathers records into one task and an uncapped run is not sorted at all.
     """
-    total = records.select(F.count(F.lit(1))).scalar()
-    ranked = number_rows(records.select("record_position", "record"), ["record_position"], "_rank")
-    return ranked.where(F.col("_rank") <= limit).select(
-        "record_position", "record", (total > limit).alias("cap_reached")
-    )
+    kept = records.select("record_position", "record")
+    if records.count() <= limit:
+        return kept.withColumn("cap_reached", F.lit(False))
+    ranked = number_rows(kept, ["record_position"], "_rank")
+    return ranked.where(F.col("_rank") <= limit).select("record_position", "record", F.lit(True).alias("cap_reached"))
+
+
+def row_limit_of(runs: DataFrame, run: Column) -> int:
+    """The run's row cap (one row of the run log), or the default cap."""
+    value = runs.where(F.col("run_id") == run).select(F.max("row_limit")).first()[0]
+    return DEFAULT_ROW_LIMIT if value is None else int(value)
 
 
 def conform_report(records: DataFrame) -> DataFrame:
@@ -137,9 +143,7 @@ def snapshot_ledger(runs: DataFrame) -> DataFrame:
 def extract_snapshot(raw: DataFrame, runs: DataFrame, run_id: Column | int | None = None) -> DataFrame:
     """Typed snapshot rows of one run (default the newest), capped at its row limit."""
     run = newest_run(runs) if run_id is None else F.lit(run_id)
-    limit = F.coalesce(run_row_limit(runs, run), F.lit(DEFAULT_ROW_LIMIT))
-    kept = capped_records(unique_records(raw, run), limit)
-    return typed_records(kept)
+    return typed_records(capped_records(unique_records(raw, run), row_limit_of(runs, run)))
 
 
 def extract_to_lake(spark: SparkSession, raw: DataFrame, runs: DataFrame, lake: str,
@@ -151,9 +155,8 @@ def extract_to_lake(spark: SparkSession, raw: DataFrame, runs: DataFrame, lake:
     """
     run = newest_run(runs) if run_id is None else F.lit(run_id)
     label = runs.where(F.col("run_id") == run).select(snapshot_label(F.col("run_day"))).first()[0]
-    limit = F.coalesce(run_row_limit(runs, run), F.lit(DEFAULT_ROW_LIMIT))
     unique = unique_records(raw, run)
-    kept = capped_records(unique, limit).checkpoint(eager=True)
+    kept = capped_records(unique, row_limit_of(runs, run)).checkpoint(eager=True)
     if kept.where("cap_reached").limit(1).count():
         log.warning("snapshot %s: row limit reached, later records were not extracted", label)
     for row in conform_report(kept).where("status <> 'typed' OR bad > 0").collect():
