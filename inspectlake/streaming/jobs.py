@@ -77,15 +77,19 @@ def run_to_end(stream: DataFrame, checkpoint: str, sink) -> None:
     query.awaitTermination()
 
 
-def ingest_records(spark: SparkSession, source: str, pattern: str, lake: str, checkpoint: str) -> DataFrame:
+def ingest_records(
+    spark: SparkSession, source: str, pattern: str, lake: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Append each new record once to the lake; returns the lake's rows."""
-    typed = typed_record_stream(record_stream(spark, source, pattern))
+    typed = typed_record_stream(record_stream(spark, source, pattern, files_per_batch))
     run_to_end(typed, checkpoint, lambda w: w.format("parquet").option("path", lake).outputMode("append"))
     return spark.read.parquet(lake).select("run_id", "record_position", *CITATION_COLUMNS)
 
 
-def closure_alerts(spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str) -> DataFrame:
-    updates = closure_alert_updates(typed_record_stream(record_stream(spark, source, pattern)))
+def closure_alerts(
+    spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    updates = closure_alert_updates(typed_record_stream(record_stream(spark, source, pattern, files_per_batch)))
     run_to_end(updates, checkpoint, lambda w: w.outputMode("update").foreachBatch(batch_writer(table)))
     current = current_rows(spark, table, INSPECTION_KEY)
     return current.where("_closed").select(
@@ -93,16 +97,20 @@ def closure_alerts(spark: SparkSession, source: str, pattern: str, table: str, c
     )
 
 
-def daily_citation_counts(spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str) -> DataFrame:
-    updates = daily_count_updates(typed_record_stream(record_stream(spark, source, pattern)))
+def daily_citation_counts(
+    spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    updates = daily_count_updates(typed_record_stream(record_stream(spark, source, pattern, files_per_batch)))
     run_to_end(updates, checkpoint, lambda w: w.outputMode("update").foreachBatch(batch_writer(table)))
     return current_rows(spark, table, ["inspection_day", "boro"]).select(
         "inspection_day", "boro", "records", "citations", "critical"
     )
 
 
-def latest_grades(spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str) -> DataFrame:
-    updates = latest_grade_updates(citation_stream(spark, source, pattern))
+def latest_grades(
+    spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    updates = latest_grade_updates(citation_stream(spark, source, pattern, files_per_batch))
     run_to_end(updates, checkpoint, lambda w: w.outputMode("update").foreachBatch(batch_writer(table)))
     return current_rows(spark, table, ["camis"]).select(
         "camis", F.col("_latest.grade").alias("grade"), F.col("_latest.grade_date").alias("grade_date")

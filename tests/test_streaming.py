@@ -37,3 +37,36 @@ def test_restart_neither_loses_nor_repeats(spark, sf_dir, tmp_path):
     both = m.ingest_records(spark, f"{landing}/*", "*.parquet", lake, checkpoint)
     assert both.count() == expected
     assert both.select("run_id", "record_position").distinct().count() == expected
+
+
+def _feed(frames, folder):
+    for i, frame in enumerate(frames):
+        frame.coalesce(1).write.parquet(f"{folder}/part{i}")
+
+
+def test_latest_grade_ignores_arrival_order(spark, sf_dir, tmp_path):
+    from inspectlake.sources.tables import read_citations
+
+    citations = read_citations(spark, sf_dir)
+    days = [r[0] for r in citations.select("record_date").distinct().orderBy(F.desc("record_date")).collect()]
+    # Newest extract first, then older ones: later batches carry older rows.
+    _feed([citations.where(F.col("record_date") == d) for d in days], str(tmp_path / "in"))
+    stream = m.citation_stream(spark, str(tmp_path / "in" / "*"), files_per_batch=1)
+    updates = m.latest_grade_updates(stream)
+    m.run_to_end(updates, str(tmp_path / "ck"), lambda w: w.outputMode("update").foreachBatch(
+        m.batch_writer(str(tmp_path / "table"))))
+    assert spark.read.parquet(str(tmp_path / "table")).select("batch").distinct().count() == len(days)
+    assert_matches_sql(
+        m.current_rows(spark, str(tmp_path / "table"), ["camis"]).select(
+            "camis", F.col("_latest.grade").alias("grade"), F.col("_latest.grade_date").alias("grade_date")),
+        m.STREAM_LATEST_GRADE_SQL, sf_dir)
+
+
+def test_daily_counts_across_batches_count_each_record_once(spark, sf_dir, tmp_path):
+    raw = read_api_records(spark, sf_dir)
+    # The retry's pages arrive after the first attempt's and repeat its positions.
+    _feed([raw.where("attempt = 1"), raw.where("attempt = 2")], str(tmp_path / "in"))
+    got = m.daily_citation_counts(spark, str(tmp_path / "in" / "*"), "*.parquet",
+                                  str(tmp_path / "table"), str(tmp_path / "ck"), files_per_batch=1)
+    assert spark.read.parquet(str(tmp_path / "table")).select("batch").distinct().count() == 2
+    assert_matches_sql(got, m.STREAM_DAILY_CITATION_COUNTS_SQL, sf_dir)
