@@ -8,12 +8,18 @@ distinct values (or one row per inspection), never on raw citation rows.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship these functions to Python workers by value, so workers need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SPACES = re.compile(r"\s+")
 
 
