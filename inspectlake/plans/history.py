@@ -40,7 +40,11 @@ def location_changes(citations: DataFrame) -> DataFrame:
     )
     return (
         per_address.groupBy("camis")
-        .agg(F.count(F.lit(1)).alias("addresses"), F.min("_first").alias("first_seen"), F.max("_last").alias("last_seen"))
+        .agg(
+            F.count(F.lit(1)).alias("addresses"),
+            F.min("_first").alias("first_seen"),
+            F.max("_last").alias("last_seen"),
+        )
         .where(F.col("addresses") >= 2)
     )
 
@@ -122,7 +126,9 @@ def dropped_inspections(citations: DataFrame, window_days: int = WINDOW_DAYS) ->
     )
     later = held.select(F.col("record_date").alias("_next"), *INSPECTION_KEY)
     gone = _null_safe_join(candidates, later, ["_next", *INSPECTION_KEY], "left_anti")
-    newest_day = held.groupBy(F.col("record_date").alias("_next"), "camis").agg(F.max("inspection_date").alias("_latest"))
+    newest_day = held.groupBy(F.col("record_date").alias("_next"), "camis").agg(
+        F.max("inspection_date").alias("_latest")
+    )
     return gone.join(newest_day, ["_next", "camis"], "left").select(
         *INSPECTION_KEY,
         F.col("record_date").alias("last_record_date"),

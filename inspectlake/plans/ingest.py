@@ -74,7 +74,10 @@ def conform_report(records: DataFrame) -> DataFrame:
         F.col("bad").cast("bigint").alias("bad"),
     )
     extra = per_key.where(~F.col("column_name").isin(*CITATION_COLUMNS)).select(
-        "column_name", F.lit("extra").alias("status"), F.col("present").cast("bigint"), F.lit(0).cast("bigint").alias("bad")
+        "column_name",
+        F.lit("extra").alias("status"),
+        F.col("present").cast("bigint"),
+        F.lit(0).cast("bigint").alias("bad"),
     )
     return declared.unionByName(extra)
 
@@ -92,8 +95,10 @@ def quarantine(records: DataFrame) -> DataFrame:
     )
     for name, flag in zip(CITATION_COLUMNS, unconvertible_flags()):
         if name in NUMERIC_AND_DATE:
-            checks.append(F.when(~not_object & flag, F.struct(F.lit(name).alias("column_name"), F.lit("unparsable").alias("reason"))))
-    failures = fields.select("record_position", "record", F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("_f"))
+            failing = F.struct(F.lit(name).alias("column_name"), F.lit("unparsable").alias("reason"))
+            checks.append(F.when(~not_object & flag, failing))
+    found = F.filter(F.array(*checks), lambda c: c.isNotNull())
+    failures = fields.select("record_position", "record", F.explode(found).alias("_f"))
     return failures.select("record_position", "_f.column_name", "_f.reason", "record")
 
 
@@ -160,7 +165,9 @@ def extract_to_lake(spark: SparkSession, raw: DataFrame, runs: DataFrame, lake:
     if kept.where("cap_reached").limit(1).count():
         log.warning("snapshot %s: row limit reached, later records were not extracted", label)
     for row in conform_report(kept).where("status <> 'typed' OR bad > 0").collect():
-        log.warning("snapshot %s: column %s is %s with %d unconvertible values", label, row.column_name, row.status, row.bad)
+        log.warning(
+            "snapshot %s: column %s is %s with %d unconvertible values", label, row.column_name, row.status, row.bad
+        )
     write_parquet(quarantine(kept), quarantine_path(lake, label))
     path = write_snapshot(typed_records(kept).sortWithinPartitions("record_position"), lake, label)
     return spark.read.parquet(path)

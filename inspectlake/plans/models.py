@@ -99,7 +99,9 @@ def closure_risk_model(citations: DataFrame) -> tuple[DataFrame, float]:
 def score_forecast(citations: DataFrame) -> tuple[DataFrame, float, float]:
     """Per restaurant, the forecast score of its next inspection; held-out RMSE of model and of last score."""
     feats = inspection_features(citations).where(F.col("score_missing") == 0).cache()
-    scored_order = Window.partitionBy("camis").orderBy(F.col("inspection_date"), F.col("inspection_type").asc_nulls_first())
+    scored_order = Window.partitionBy("camis").orderBy(
+        F.col("inspection_date"), F.col("inspection_type").asc_nulls_first()
+    )
     feats = feats.withColumn("next_scored", F.lead("score_now").over(scored_order)).withColumn(
         "next_scored_date", F.lead("inspection_date").over(scored_order)
     )

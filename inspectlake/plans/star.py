@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from inspectlake.operators.joins import lookup_join
 from inspectlake.operators.numbering import number_rows
-from inspectlake.operators.quality import check_not_null, check_unique, null_offenders, unique_offenders
+from inspectlake.operators.quality import check_not_null, check_unique
 from inspectlake.schema import CITATION_COLUMNS, FACT_COLUMNS, LOCATION_COLUMNS, LOCATION_KEYS
 from inspectlake.sinks.catalog import Warehouse
 from inspectlake.sources.tables import read_citations, table_path

@@ -93,7 +93,11 @@ def repeat_violations(citations: DataFrame) -> DataFrame:
         .withColumn("_day", F.row_number().over(by_day))
         .withColumn("previous_date", F.lag("inspection_date").over(by_day))
     )
-    cited = rows.where(F.col("violation_code").isNotNull()).select("camis", "violation_code", "inspection_date").distinct()
+    cited = (
+        rows.where(F.col("violation_code").isNotNull())
+        .select("camis", "violation_code", "inspection_date")
+        .distinct()
+    )
     indexed = cited.join(days, ["camis", "inspection_date"])
     run = Window.partitionBy("camis", "violation_code").orderBy("_day")
     island = F.col("_day") - F.row_number().over(run)
@@ -164,7 +168,9 @@ def score_outliers(citations: DataFrame, min_scored: int = 5, sigmas: float = 3.
     return stats.where(
         (F.col("_n") >= min_scored) & (F.col("_dev") > 0)
         & (F.col("score") > F.col("mean_score") + sigmas * F.col("_dev"))
-    ).select(*INSPECTION_KEY, "score", "mean_score", ((F.col("score") - F.col("mean_score")) / F.col("_dev")).alias("z"))
+    ).select(
+        *INSPECTION_KEY, "score", "mean_score", ((F.col("score") - F.col("mean_score")) / F.col("_dev")).alias("z")
+    )
 
 
 def dba_history(citations: DataFrame) -> DataFrame:

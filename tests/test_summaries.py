@@ -44,7 +44,8 @@ def test_summary_on_odd_rows(spark, data_root, job, sql):
 def test_distinct_estimates_within_five_percent(spark, sf_dir):
     _, exact = duckdb_rows(m.EXACT_DISTINCT_BY_ZIP_SQL, sf_dir)
     want = {z: (r, i) for z, r, i in exact}
-    got = {r.zipcode: (r.restaurants, r.inspections) for r in m.approx_distinct_restaurants_by_zip_job(spark, sf_dir).collect()}
+    estimates = m.approx_distinct_restaurants_by_zip_job(spark, sf_dir).collect()
+    got = {r.zipcode: (r.restaurants, r.inspections) for r in estimates}
     assert got.keys() == want.keys()
     for z, (r, i) in got.items():
         assert abs(r - want[z][0]) <= 0.05 * want[z][0]
