@@ -39,14 +39,17 @@ def lookup_join(
         .where(F.col("_rows") >= hot_key_rows)
         .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("long").alias("_buckets"))
     )
-    if hot.count() == 0:
+    hot_keys = hot.count()
+    if hot_keys == 0:
         return rows.join(lookup, keys, how)
-    # The hot-key list holds at most (row count / hot_key_rows) keys.
-    spread = rows.join(F.broadcast(hot), keys, "left").withColumn(
+    # The hot-key list holds at most (row count / hot_key_rows) keys; it is
+    # broadcast only when that count is within the broadcast bound.
+    tag = F.broadcast(hot) if hot_keys <= max_broadcast_rows else hot
+    spread = rows.join(tag, keys, "left").withColumn(
         "_salt",
         F.coalesce(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_buckets")), F.lit(0).cast("long")),
     )
-    copies = lookup.join(F.broadcast(hot), keys, "left").withColumn(
+    copies = lookup.join(tag, keys, "left").withColumn(
         "_salt",
         F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_buckets"), F.lit(1).cast("long")) - 1)),
     )

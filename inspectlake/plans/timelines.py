@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inspectlake.functions.flags import is_closure, is_critical, is_reopening, whole_days
 from inspectlake.operators.extracts import inspections, latest_inspected
+from inspectlake.operators.joins import lookup_join
 from inspectlake.schema import INSPECTION_KEY, LETTER_GRADES
 from inspectlake.sources.tables import read_citations
 
@@ -222,18 +223,16 @@ def frequent_violation_pairs(citations: DataFrame, min_support: int = 50) -> Dat
     ).select("_pair.code_a", "_pair.code_b")
     a = frequent.select(F.col("code").alias("code_a"), F.col("_n").alias("_na"))
     b = frequent.select(F.col("code").alias("code_b"), F.col("_n").alias("_nb"))
-    # Both lookups hold only codes above the support threshold: at most
-    # (inspections / min_support) rows each. The semi-joins drop pairs with
-    # an infrequent code on the map side, before the pair counts shuffle.
-    pairs = pairs.join(F.broadcast(a.select("code_a")), "code_a", "left_semi").join(
-        F.broadcast(b.select("code_b")), "code_b", "left_semi"
-    )
+    # The frequent codes are a subset of the code vocabulary; once their count
+    # is checked they are broadcast, so pairs with an infrequent code are
+    # dropped on the map side, before the pair counts shuffle.
+    pairs = lookup_join(pairs, a.select("code_a"), ["code_a"], "left_semi")
+    pairs = lookup_join(pairs, b.select("code_b"), ["code_b"], "left_semi")
     counted = pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("together")).where(
         F.col("together") >= min_support
     )
     return (
-        counted.join(F.broadcast(a), "code_a")
-        .join(F.broadcast(b), "code_b")
+        lookup_join(lookup_join(counted, a, ["code_a"]), b, ["code_b"])
         .select(
             "code_a", "code_b", "together",
             (F.col("together") / F.lit(total)).alias("support"),

@@ -12,7 +12,8 @@ Transports: ``url`` fetches ``<url>?$limit=&$offset=&$order=`` over HTTP(S)
 with an optional app token; ``path`` reads page files named
 ``page-<offset>.jsonl`` (one JSON object per line) from a folder, or the
 folders ``offset=<offset>/`` that ``DataFrame.write.partitionBy("offset").text``
-produces, which is how fetched pages are replayed and tested.
+produces, on a local or mounted file system, which is how fetched pages are
+replayed and tested.
 """
 
 from __future__ import annotations
