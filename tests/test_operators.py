@@ -27,3 +27,12 @@ def test_numbering_is_gap_free_with_ties_and_nulls(spark):
     first = number_rows(df, ["v", "n"], "id").orderBy("id").first()
     assert first.v is None and first.n == 0
     assert number_rows(df.where(F.lit(False)), ["v"], "id").count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf_dir, tmp_path, capsys):
+    from inspectlake.__main__ import find_jobs, main
+
+    jobs = find_jobs()
+    assert {"most_violations", "full_refresh", "stream_latest_grade", "dim_location"} <= set(jobs)
+    main(["most_violations", sf_dir, "--param", "k=3", "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
