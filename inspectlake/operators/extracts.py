@@ -42,18 +42,32 @@ def name_marker(date_col: str = "inspection_date", name_col: str = "dba") -> Col
     return F.max(F.struct(F.col(date_col).alias("d"), F.col(name_col).alias("name")))
 
 
-def inspections(rows: DataFrame) -> DataFrame:
+def inspections(rows: DataFrame, codes: bool = True) -> DataFrame:
     """One row per inspection with the measures the questions share.
 
     score, grade, boro, zipcode, cuisine_description and dba are the greatest
     non-null value of the inspection's rows; ``citations`` counts its rows,
-    ``violations`` its distinct codes, ``critical`` its distinct critical codes,
-    ``closed`` whether some row's action closed the restaurant, and
-    ``name_marker`` its greatest (inspection_date, dba) for picking latest names.
+    ``closed`` tells whether some row's action closed the restaurant, and
+    ``name_marker`` is its greatest (inspection_date, dba) for picking latest
+    names. With ``codes``, ``violations`` counts its distinct codes and
+    ``critical`` its distinct critical codes.
 
-    Two aggregates instead of ``count(distinct)``: the first folds rows to
+    Without ``codes`` this is one two-phase aggregate. With them it is two
+    aggregates instead of ``count(distinct)``: the first folds rows to
     (inspection, code), the second to the inspection, so no row is expanded.
     """
+    if not codes:
+        return rows.groupBy(*INSPECTION_KEY).agg(
+            F.max("score").alias("score"),
+            F.max("grade").alias("grade"),
+            F.max("boro").alias("boro"),
+            F.max("zipcode").alias("zipcode"),
+            F.max("cuisine_description").alias("cuisine_description"),
+            F.max("dba").alias("dba"),
+            F.count(F.lit(1)).alias("citations"),
+            F.max(is_closure()).alias("closed"),
+            name_marker().alias("name_marker"),
+        )
     per_code = rows.groupBy(*INSPECTION_KEY, "violation_code").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(is_critical()).alias("_critical"),

@@ -15,18 +15,19 @@ from inspectlake.operators.extracts import inspections, latest_extract, latest_i
 from inspectlake.sources.tables import read_citations
 
 
-def _per_restaurant(citations: DataFrame) -> DataFrame:
+def _per_restaurant(citations: DataFrame, codes: bool = True) -> DataFrame:
     """Inspections of the newest extract, then one row per camis."""
-    per_inspection = inspections(latest_inspected(citations))
-    return per_inspection.groupBy("camis").agg(
+    per_inspection = inspections(latest_inspected(citations), codes)
+    measures = [
         F.max("name_marker").getField("name").alias("dba"),
-        F.sum("violations").alias("violations"),
-        F.sum("critical").alias("critical"),
         F.count(F.lit(1)).alias("inspections"),
         F.count_if(F.col("closed")).alias("closures"),
         F.avg("score").alias("avg_score"),
         F.count("score").alias("scored_inspections"),
-    )
+    ]
+    if codes:
+        measures += [F.sum("violations").alias("violations"), F.sum("critical").alias("critical")]
+    return per_inspection.groupBy("camis").agg(*measures)
 
 
 def most_violations(citations: DataFrame, k: int = 20) -> DataFrame:
@@ -42,7 +43,7 @@ def most_violations(citations: DataFrame, k: int = 20) -> DataFrame:
 def best_scores(citations: DataFrame, k: int = 20) -> DataFrame:
     """Restaurants with the lowest mean inspection score, among scored ones."""
     return (
-        _per_restaurant(citations)
+        _per_restaurant(citations, codes=False)
         .where(F.col("scored_inspections") > 0)
         .select("camis", "dba", "avg_score", F.col("scored_inspections").cast("bigint"))
         .orderBy(F.asc("avg_score"), F.desc("scored_inspections"), F.asc("camis"))
@@ -70,7 +71,7 @@ def outbreak_risk(citations: DataFrame, k: int = 20) -> DataFrame:
 
 def worst_zipcodes(citations: DataFrame, min_scored: int = 5) -> DataFrame:
     """Zip codes by mean inspection score, over zip codes with enough scored inspections."""
-    scored = inspections(latest_inspected(citations)).where(
+    scored = inspections(latest_inspected(citations), codes=False).where(
         F.col("score").isNotNull() & F.col("zipcode").isNotNull()
     )
     return (

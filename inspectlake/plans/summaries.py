@@ -40,7 +40,7 @@ def inspection_summary(citations: DataFrame) -> DataFrame:
 
 def boro_cuisine_rollup(citations: DataFrame) -> DataFrame:
     """Inspections and mean score by (borough, cuisine), borough, and overall."""
-    per_inspection = inspections(latest_inspected(citations))
+    per_inspection = inspections(latest_inspected(citations), codes=False)
     rolled = per_inspection.rollup("boro", "cuisine_description").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("inspections"),
@@ -60,7 +60,7 @@ def boro_cuisine_rollup(citations: DataFrame) -> DataFrame:
 
 def grade_pivot_by_boro(citations: DataFrame) -> DataFrame:
     """Inspections per borough, one column per grade, plus ungraded and other."""
-    per_inspection = inspections(latest_inspected(citations))
+    per_inspection = inspections(latest_inspected(citations), codes=False)
     bucket = (
         F.when(F.col("grade").isNull(), "ungraded")
         .when(F.col("grade").isin(*GRADE_COLUMNS), F.lower("grade"))
@@ -72,14 +72,14 @@ def grade_pivot_by_boro(citations: DataFrame) -> DataFrame:
 
 
 def grade_distribution_by_boro_month(citations: DataFrame) -> DataFrame:
-    per_inspection = inspections(latest_inspected(citations)).where(F.col("grade").isNotNull())
+    per_inspection = inspections(latest_inspected(citations), codes=False).where(F.col("grade").isNotNull())
     return per_inspection.groupBy("boro", month_start().alias("month"), "grade").agg(
         F.count(F.lit(1)).alias("inspections")
     )
 
 
 def closures_by_month(citations: DataFrame) -> DataFrame:
-    per_inspection = inspections(latest_inspected(citations))
+    per_inspection = inspections(latest_inspected(citations), codes=False)
     return (
         per_inspection.groupBy("boro", month_start().alias("month"))
         .agg(F.count(F.lit(1)).alias("inspections"), F.count_if("closed").alias("closures"))
@@ -89,7 +89,7 @@ def closures_by_month(citations: DataFrame) -> DataFrame:
 
 def inspection_type_split(citations: DataFrame) -> DataFrame:
     """Inspection types split into programme and kind at the first ' / '."""
-    per_inspection = inspections(latest_inspected(citations))
+    per_inspection = inspections(latest_inspected(citations), codes=False)
     t = F.col("inspection_type")
     cut = F.instr(t, " / ")
     programme = F.when(cut > 0, F.trim(F.substring_index(t, " / ", 1))).otherwise(F.trim(t))
@@ -164,7 +164,7 @@ def cuisine_normalization(citations: DataFrame) -> DataFrame:
 
 def chain_summary(citations: DataFrame, min_permits: int = 3) -> DataFrame:
     """Trading names used by at least ``min_permits`` permits, compared."""
-    per_inspection = inspections(latest_inspected(citations)).withColumn("name_key", name_key("dba"))
+    per_inspection = inspections(latest_inspected(citations), codes=False).withColumn("name_key", name_key("dba"))
     return (
         per_inspection.where(F.col("name_key").isNotNull())
         .groupBy("name_key")
@@ -269,7 +269,7 @@ def grade_score_mismatch(citations: DataFrame, b_from: float = 14, c_from: float
 
     Bands: A from 0 up to ``b_from``, B up to ``c_from``, C from ``c_from``.
     """
-    per_inspection = inspections(latest_inspected(citations))
+    per_inspection = inspections(latest_inspected(citations), codes=False)
     s = F.col("score")
     expected = F.when(s < 0, None).when(s < b_from, "A").when(s < c_from, "B").otherwise("C")
     return (
@@ -334,7 +334,7 @@ def approx_score_percentiles_by_boro(citations: DataFrame, accuracy: int = 10_00
     ``percentile_approx`` keeps a mergeable quantile summary per group; with
     ``accuracy`` 10,000 the rank error is at most 1/10,000 of the group size.
     """
-    scored = inspections(latest_inspected(citations)).where(F.col("score").isNotNull())
+    scored = inspections(latest_inspected(citations), codes=False).where(F.col("score").isNotNull())
     return scored.groupBy("boro").agg(
         F.count(F.lit(1)).alias("inspections"),
         F.percentile_approx("score", 0.5, accuracy).cast("double").alias("p50"),

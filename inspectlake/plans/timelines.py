@@ -30,7 +30,7 @@ def _in_order(*extra: str) -> Window:
 
 
 def score_change_between_inspections(citations: DataFrame) -> DataFrame:
-    scored = inspections(latest_inspected(citations)).where(F.col("score").isNotNull())
+    scored = inspections(latest_inspected(citations), codes=False).where(F.col("score").isNotNull())
     previous = F.lag("score").over(_in_order())
     return scored.select(*INSPECTION_KEY, "score", previous.alias("previous_score")).withColumn(
         "change", F.col("score") - F.col("previous_score")
@@ -39,7 +39,7 @@ def score_change_between_inspections(citations: DataFrame) -> DataFrame:
 
 def grade_changes(citations: DataFrame) -> DataFrame:
     """Graded inspections whose letter is worse than the previous graded one's."""
-    graded = inspections(latest_inspected(citations)).where(F.col("grade").isin(*LETTER_GRADES))
+    graded = inspections(latest_inspected(citations), codes=False).where(F.col("grade").isin(*LETTER_GRADES))
     w = _in_order()
     return (
         graded.select(
@@ -158,7 +158,7 @@ def grade_as_of_inspection(citations: DataFrame) -> DataFrame:
 
 
 def score_outliers(citations: DataFrame, min_scored: int = 5, sigmas: float = 3.0) -> DataFrame:
-    scored = inspections(latest_inspected(citations)).where(F.col("score").isNotNull())
+    scored = inspections(latest_inspected(citations), codes=False).where(F.col("score").isNotNull())
     w = Window.partitionBy("camis")
     stats = scored.select(
         *INSPECTION_KEY, "score",
