@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inspectlake.operators.joins import lookup_join
-from inspectlake.workspace import shared_dir
+from inspectlake.workspace import stored
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -24,19 +24,28 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
 
     ``nodes`` has one column ``node``; ``memberships`` has ``node`` and ``group``.
     """
-    shared_dir(nodes.sparkSession)
-    links = memberships.select("node", "group").distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    links = stored(memberships.select("node", "group").distinct())
+    labels = stored(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    # Every per-round lookup has one row per group or per node, so these two
+    # counts bound them all and no round counts a lookup again.
+    node_count = labels.count()
+    group_count = links.select("group").distinct().count()
     for _ in range(max_rounds):
-        group_min = lookup_join(links, labels, ["node"]).groupBy("group").agg(F.min("label").alias("_g"))
-        offered = lookup_join(links, group_min, ["group"]).groupBy("node").agg(F.min("_g").alias("_offer"))
-        merged = lookup_join(labels, offered, ["node"], how="left").select(
+        group_min = lookup_join(links, labels, ["node"], lookup_rows=node_count).groupBy("group").agg(
+            F.min("label").alias("_g")
+        )
+        offered = lookup_join(links, group_min, ["group"], lookup_rows=group_count).groupBy("node").agg(
+            F.min("_g").alias("_offer")
+        )
+        merged = lookup_join(labels, offered, ["node"], how="left", lookup_rows=node_count).select(
             "node", F.least("label", F.coalesce("_offer", "label")).alias("label")
         )
         parents = merged.select(F.col("node").alias("label"), F.col("label").alias("_parent"))
-        jumped = lookup_join(merged, parents, ["label"], how="left").select(
-            "node", F.least("label", F.coalesce("_parent", "label")).alias("label")
-        ).checkpoint(eager=True)
+        jumped = stored(
+            lookup_join(merged, parents, ["label"], how="left", lookup_rows=node_count).select(
+                "node", F.least("label", F.coalesce("_parent", "label")).alias("label")
+            )
+        )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_before"), "node")
             .where(F.col("label") != F.col("_before"))
@@ -48,6 +57,6 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     else:
         raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return lookup_join(labels, sizes, ["label"]).select(
+    return lookup_join(labels, sizes, ["label"], lookup_rows=node_count).select(
         "node", F.col("label").alias("component"), "component_size"
     )

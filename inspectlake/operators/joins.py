@@ -28,10 +28,17 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_key_rows: int = HOT_KEY_ROWS,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` on equal, non-null ``keys``."""
+    """Join ``rows`` to ``lookup`` on equal, non-null ``keys``.
+
+    ``lookup_rows`` is a known upper bound on the lookup's row count (say, the
+    count of the stored table it was derived from); when given, the lookup is
+    not counted, which saves a run of its whole lineage.
+    """
     keys = list(keys)
-    if lookup.count() <= max_broadcast_rows:
+    size = lookup.count() if lookup_rows is None else lookup_rows
+    if size <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), keys, how)
     hot = (
         rows.groupBy(*keys)

@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inspectlake.operators.joins import lookup_join
+from inspectlake.workspace import stored
 
 
 def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """(id_a, id_b, similarity) for id_a < id_b; ``sets`` has ``id`` and ``tokens`` (distinct)."""
     t = float(threshold)
-    sized = sets.select("id", F.array_distinct("tokens").alias("tokens")).withColumn("_n", F.size("tokens"))
+    # The sets are stored once: the token counts, the prefixes and both sides
+    # of the verification read them without re-running the source.
+    sized = stored(
+        sets.select("id", F.array_distinct("tokens").alias("tokens")).withColumn("_n", F.size("tokens"))
+    )
+    set_count = sized.count()
     occurrences = sized.select("id", F.explode("tokens").alias("token"))
-    frequency = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
+    frequency = stored(occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("_df")))
     ranked = lookup_join(occurrences, frequency, ["token"]).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("_df", "token"))).alias("_ordered")
     )
@@ -36,7 +42,8 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     candidates = a.join(b, "token").where((F.col("id_a") < F.col("id_b")) & size_ok).select("id_a", "id_b").distinct()
     left = sized.select(F.col("id").alias("id_a"), F.col("tokens").alias("_ta"))
     right = sized.select(F.col("id").alias("id_b"), F.col("tokens").alias("_tb"))
-    scored = lookup_join(lookup_join(candidates, left, ["id_a"]), right, ["id_b"]).select(
+    with_left = lookup_join(candidates, left, ["id_a"], lookup_rows=set_count)
+    scored = lookup_join(with_left, right, ["id_b"], lookup_rows=set_count).select(
         "id_a",
         "id_b",
         (F.size(F.array_intersect("_ta", "_tb")) / F.size(F.array_union("_ta", "_tb"))).alias("similarity"),

@@ -17,6 +17,8 @@ from inspectlake.operators.extracts import inspections, latest_inspected
 from inspectlake.operators.joins import lookup_join
 from inspectlake.schema import INSPECTION_KEY, LETTER_GRADES
 from inspectlake.sources.tables import read_citations
+from inspectlake.workspace import stored
+
 
 def day_number(ts: str = "inspection_date") -> Column:
     """Days since 1970-01-01, for range frames measured in days."""
@@ -200,14 +202,16 @@ def frequent_violation_pairs(citations: DataFrame, min_support: int = 50) -> Dat
     never more frequent than either of its codes.
     """
     rows = latest_inspected(citations)
-    per_inspection = rows.groupBy(*INSPECTION_KEY).agg(
-        F.array_sort(F.collect_set("violation_code")).alias("_codes")
+    # Stored once: the inspection total, the code counts and the pairs all
+    # read it instead of rescanning the citations.
+    per_inspection = stored(
+        rows.groupBy(*INSPECTION_KEY).agg(F.array_sort(F.collect_set("violation_code")).alias("_codes"))
     )
-    total = per_inspection.select(F.count(F.lit(1))).scalar()
+    total = per_inspection.count()
     singles = per_inspection.select(F.explode("_codes").alias("code")).groupBy("code").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    frequent = singles.where(F.col("_n") >= min_support)
+    frequent = stored(singles.where(F.col("_n") >= min_support))
     pairs = per_inspection.select(
         F.explode(
             F.flatten(
