@@ -87,6 +87,30 @@ def reopen_after_closure(citations: DataFrame) -> DataFrame:
     )
 
 
+def restaurant_closure_streaks(citations: DataFrame) -> DataFrame:
+    """Closure spells: the closures a restaurant had in a row until it re-opened.
+
+    Closures belong to one spell when the same re-opening inspection ends them,
+    or, for a restaurant not yet re-opened, when none does. ``days_closed`` runs
+    from the spell's first closure to that re-opening. The closures come from
+    ``reopen_after_closure``, already partitioned by restaurant, so grouping by
+    (restaurant, re-opening) needs no further shuffle.
+    """
+    spells = reopen_after_closure(citations).groupBy("camis", "reopen_date").agg(
+        F.min("inspection_date").alias("closed_from"),
+        F.max("inspection_date").alias("last_closure"),
+        F.count(F.lit(1)).alias("closures"),
+    )
+    return spells.select(
+        "camis",
+        "closed_from",
+        "last_closure",
+        "closures",
+        "reopen_date",
+        whole_days("closed_from", "reopen_date").alias("days_closed"),
+    )
+
+
 def repeat_violations(citations: DataFrame) -> DataFrame:
     """Codes cited again at a restaurant's next inspection day, with the run length."""
     rows = latest_inspected(citations)
@@ -259,6 +283,7 @@ score_change_between_inspections_job = _job(score_change_between_inspections)
 grade_changes_job = _job(grade_changes)
 inspection_intervals_job = _job(inspection_intervals)
 reopen_after_closure_job = _job(reopen_after_closure)
+restaurant_closure_streaks_job = _job(restaurant_closure_streaks)
 repeat_violations_job = _job(repeat_violations)
 rolling_12m_critical_job = _job(rolling_12m_critical)
 grade_as_of_inspection_job = _job(grade_as_of_inspection)
@@ -306,7 +331,7 @@ SELECT camis, count(*) AS inspection_days, avg(gap) AS mean_gap_days, CAST(max(g
 FROM gaps GROUP BY camis
 """
 
-REOPEN_AFTER_CLOSURE_SQL = "WITH " + _LATEST + """
+_CLOSURES = """
 , flags AS (
   SELECT camis, inspection_date, inspection_type,
          bool_or(coalesce(lower(action) LIKE '%closed%', false)) AS closed,
@@ -318,10 +343,20 @@ REOPEN_AFTER_CLOSURE_SQL = "WITH " + _LATEST + """
           WHERE r.camis = c.camis AND r.reopened AND r.inspection_date > c.inspection_date) AS reopen_date
   FROM flags c WHERE c.closed
 )
+"""
+
+REOPEN_AFTER_CLOSURE_SQL = "WITH " + _LATEST + _CLOSURES + """
 SELECT *, CAST(date_diff('day', CAST(inspection_date AS DATE), CAST(reopen_date AS DATE)) AS INTEGER) AS days_closed
 FROM found
 """
 
+RESTAURANT_CLOSURE_STREAKS_SQL = "WITH " + _LATEST + _CLOSURES + """
+SELECT camis, min(inspection_date) AS closed_from, max(inspection_date) AS last_closure, count(*) AS closures,
+       reopen_date,
+       CAST(date_diff('day', CAST(min(inspection_date) AS DATE), CAST(reopen_date AS DATE)) AS INTEGER) AS days_closed
+FROM found GROUP BY camis, reopen_date
+"""
+
 REPEAT_VIOLATIONS_SQL = "WITH " + _LATEST + """
 , days AS (
   SELECT camis, inspection_date, row_number() OVER (PARTITION BY camis ORDER BY inspection_date) AS d,
