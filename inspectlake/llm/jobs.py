@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectlake.llm import cascade, decontaminate, packing, secret_scan, token_files
+from inspectlake.llm import cascade, decontaminate, packing, quotes, secret_scan, token_files, warc
+from inspectlake.workspace import run_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,16 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch and slot for every document, padded to optimal length buckets."""
     return packing.pack(word_counts(read_table(spark, data_dir, "documents")))
+
+
+def conversations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations in reply order, without what their messages quote."""
+    return quotes.build_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, then read every record back and check its payload."""
+    warc.register(spark)
+    folder = run_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.page_records(spark.read.format("warc").option("payload", "check").load(folder))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectlake.llm.files import open_input, open_output
+from inspectlake.llm.text import LOWER, prefix_hashes, range_hashes, text_slices, words
 from inspectlake.workspace import run_dir, stored
 
 BLOCK_IDS = 1 << 16
 MAGIC = b"idplane1"
-CACHE_WORDS = 1_000_000
+BATCH_DOCS = 5_000
 MANIFEST = "part long, path string, n_docs long, n_ids long"
 
 
@@ -134,11 +136,35 @@ class PlaneReader:
         return np.concatenate(parts) if parts else np.zeros(0, "<u4")
 
 
+#: Punctuation that a byte-level tokenizer splits from the letters before it, as one group.
+TAIL = b"""!#$%&()*+,-./:;=?@\"_~|"""
+
+
+def byte_letters() -> dict[int, int]:
+    """Byte values and the characters that stand for them in byte-level vocabularies.
+
+    Printable characters of Latin-1 stand for themselves, the other bytes take
+    the code points from 256 on, in order.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return dict(zip(plain, plain, strict=True)) | {b: 256 + i for i, b in enumerate(others)}
+
+
+def lowers_alike(text: str) -> bool:
+    """Whether the text is composed, stays letters in lower case, and each letter's lower case ignores its place."""
+    return (
+        text.isalpha() and text.lower().isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)
+    )
+
+
 class WordEncoder:
-    """Encode texts word by word with a tokenizer that never joins words across white space.
+    """Encode texts with a lower-casing byte-level tokenizer that drops white space.
 
-    Texts are split at ASCII white space. Words repeat, so each is encoded once and its ids are kept, for up to
-    ``CACHE_WORDS`` words at a time.
+    Such a tokenizer never joins words, so each distinct word of a batch is
+    encoded once. Words of letters alone, and the letters before closing
+    punctuation, need no normalising beyond lower case and go straight to the
+    tokenizer's model; all other words take its whole route.
     """
 
     def __init__(self, path: str):
@@ -146,19 +172,60 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.encode().split() for t in texts]
-        new = list({w for ws in split for w in ws if w not in self.known})
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known.clear()
-            new = list({w for ws in split for w in ws})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, found in zip(new, encoded, strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        lookup = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(lookup, ws)), "<u4") for ws in split]
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.tails: dict[bytes, list[int]] = {b"": []}
+
+    def _words(self, new: list[bytes]) -> list[list[int]]:
+        found: list[list[int] | None] = []
+        rest, tokenize, letters, tails = [], self.model.tokenize, self.letters, self.tails
+        for word in new:
+            stem = word.rstrip(TAIL)
+            if stem.isalpha():  # for bytes: a-z only
+                ids = [t.id for t in tokenize(stem.decode())]
+            elif lowers_alike(text := stem.decode()):
+                plain = text.lower().encode().decode("latin-1").translate(letters)
+                ids = [t.id for t in tokenize(plain)]
+            else:
+                rest.append(word)
+                found.append(None)
+                continue
+            tail = word[len(stem) :]
+            if tail not in tails:
+                tails[tail] = self.tokenizer.encode(tail.decode(), add_special_tokens=False).ids
+            found.append(ids + tails[tail])
+        others = iter(self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False))
+        return [next(others).ids if ids is None else ids for ids in found]
+
+    def encode(self, texts: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts, end of each text's ids), with ``end_id`` after each text."""
+        hashes, spans, per_text = [], [], []
+        for _, data, offsets in text_slices(texts):
+            lowered = np.frombuffer(LOWER, np.uint8)[data]
+            starts, ends, first = words(lowered, offsets)
+            hashes.append(range_hashes(prefix_hashes(lowered), starts, ends))
+            spans.append((lowered.tobytes(), starts, ends))
+            per_text.append(np.diff(first))
+        sizes = np.array([len(h) for h in hashes])
+        distinct, at, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        base = np.concatenate([[0], np.cumsum(sizes)])
+        part = np.searchsorted(base, at, "right") - 1
+        new = []
+        for k, i in zip(part.tolist(), (at - base[part]).tolist(), strict=True):
+            raw, starts, ends = spans[k]
+            new.append(raw[starts[i] : ends[i]])
+        ids = self._words(new)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter((x for word in ids for x in word), np.uint32, int(lengths.sum()))
+        # The end id is one more word after each text.
+        flat = np.append(flat, np.uint32(end_id))
+        begins, lengths = np.append(np.cumsum(lengths) - lengths, len(flat) - 1), np.append(lengths, 1)
+        text_words = np.concatenate(per_text)
+        which = np.insert(which, np.cumsum(text_words), len(distinct))
+        n = lengths[which]
+        upto = np.cumsum(n)
+        out = flat[np.repeat(begins[which] - upto + n, n) + np.arange(int(upto[-1]))]
+        return out, upto[np.cumsum(text_words + 1) - 1]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, bits: int = 8) -> DataFrame:
@@ -173,15 +240,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.ids"
         encoder, out = None, None
-        end = np.array([end_id], "<u4")
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, BATCH_DOCS):
+                some = batch.slice(start, BATCH_DOCS)
                 if out is None:
                     encoder, out = WordEncoder(tokenizer), PlaneWriter(open_output(path), bits)
-                texts = [t or "" for t in some.column("text").to_pylist()]
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
-                    out.add(doc_id, np.concatenate([ids, end]))
+                ids, ends = encoder.encode(some, end_id)
+                begins = [0, *ends[:-1].tolist()]
+                for doc_id, begin, end in zip(some.column("doc_id").to_pylist(), begins, ends.tolist(), strict=True):
+                    out.add(doc_id, ids[begin:end])
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pylist(
