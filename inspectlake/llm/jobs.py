@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectlake.llm import cascade, decontaminate, packing, quotes, secret_scan, token_files, warc
+from inspectlake.llm import byte_network, cascade, decontaminate, packing, quotes, secret_scan, similar_texts, token_files, warc
 from inspectlake.workspace import run_dir
 
 
@@ -60,3 +60,15 @@ def archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.page_records(spark.read.format("warc").option("payload", "check").load(folder))
+
+
+def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, from a network trained on the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    net = byte_network.train_quality(documents, read_table(spark, data_dir, "labels"))
+    return byte_network.score_quality(documents, net)
+
+
+def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: four-word shingles, 85% alike."""
+    return similar_texts.similar_groups(read_table(spark, data_dir, "documents"), size=4, percent=85)

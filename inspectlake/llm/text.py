@@ -107,10 +107,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
         if hi - lo >= size:
             out.append(np.unique(rolled[lo : hi - size + 1]))
         elif hi > lo:
-            whole = np.uint64(hi - lo)
-            for h in hashes[lo:hi]:
-                whole = mix(np.array([whole * np.uint64(31) + h]))[0]
-            out.append(np.array([whole], np.uint64))
+            whole = np.array([hi - lo], np.uint64)
+            for i in range(lo, hi):
+                whole = mix(whole * np.uint64(31) + hashes[i])
+            out.append(whole)
         else:
             out.append(np.zeros(0, np.uint64))
     return out
