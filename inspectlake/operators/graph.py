@@ -19,7 +19,7 @@ from inspectlake.operators.joins import lookup_join
 from inspectlake.workspace import stored
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """(node, component, component_size); component is the least node in it.
 
     ``nodes`` has one column ``node``; ``memberships`` has ``node`` and ``group``.
@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     # counts bound them all and no round counts a lookup again.
     node_count = labels.count()
     group_count = links.select("group").distinct().count()
-    for _ in range(max_rounds):
+    while True:
         group_min = lookup_join(links, labels, ["node"], lookup_rows=node_count).groupBy("group").agg(
             F.min("label").alias("_g")
         )
@@ -54,8 +54,6 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return lookup_join(labels, sizes, ["label"], lookup_rows=node_count).select(
         "node", F.col("label").alias("component"), "component_size"
