@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectlake.llm import byte_network, cascade, decontaminate, packing, quotes, secret_scan, similar_texts, token_files, warc
+from inspectlake.llm import byte_network, cascade, decontaminate, packing, quotes, secret_scan, similar_texts, suffixes, token_files, warc
 from inspectlake.workspace import run_dir
 
 
@@ -72,3 +72,16 @@ def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: four-word shingles, 85% alike."""
     return similar_texts.similar_groups(read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its 100-byte strings that occur earlier in the corpus."""
+    cleaned = suffixes.remove_copies(read_table(spark, data_dir, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["to"] - span["from"])
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
