@@ -5,7 +5,8 @@ The join works on groups of similar documents, not on pairs:
 1. Documents with equal sets become one.
 2. Two similar sets share several of their rarest shingles, so only those are
    shuffled. Each set joins the first set that holds most of its rare shingles,
-   if the two are similar. This partitions similar documents into groups.
+   if the two are similar. This partitions similar documents into groups; those
+   that miss the similarity form one loose group for each first set.
 3. A set that shares enough rare shingles with another group becomes a query to
    it. The group's token union bounds how much any member can overlap the query;
    only groups that pass the bound are opened and compared member by member.
@@ -33,7 +34,7 @@ from inspectlake.workspace import stored
 #: Shared rare shingles that a pair must have (fewer for tiny sets).
 SHARED = 5
 BLOCK_SETS = 256
-BLOCK_QUERIES = 1_024
+BLOCK_QUERIES = 256
 #: Shingles that many texts hold are put last in the order of rarity. The list's length affects speed only.
 COMMON_SHINGLES = 200_000
 COUNTING_BLOCK = 4_000_000
@@ -118,7 +119,9 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, linked): for each query document, one similar member in every block of its group that has any.
+    """(doc_id, linked): similar pairs of a query and a member of its group.
+
+    Within a block, pairs that earlier pairs already connect are left out.
 
     ``queries`` and ``members`` are (group, doc_id) rows.
     """
@@ -146,7 +149,14 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, size: i
         tokens, owner = tokens[order], np.repeat(np.arange(len(inside)), lengths)[order]
         union, first = np.unique(tokens, return_index=True)
         ends = np.append(first[1:], len(tokens))
-        found = []
+        found: list[tuple[int, int]] = []
+        above: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while node in above:
+                above[node] = node = above.get(above[node], above[node])
+            return node
+
         for i in np.flatnonzero(asks):
             query = sets[i]
             at = np.minimum(np.searchsorted(union, query), len(union) - 1)
@@ -157,9 +167,11 @@ def open_groups(docs: DataFrame, queries: DataFrame, members: DataFrame, size: i
             places = np.repeat(first[at] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             overlap = np.bincount(owner[places], minlength=len(inside))
             linked = 100 * overlap >= percent * (len(query) + lengths - overlap)
-            linked &= ids[inside] != ids[i]
-            if linked.any():
-                found.append((int(ids[i]), int(ids[inside][linked].min())))
+            for member in ids[inside[linked]].tolist():
+                one, other = root(int(ids[i])), root(member)
+                if one != other:
+                    above[one] = other
+                    found.append((int(ids[i]), member))
         return pa.table([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["doc_id", "linked"])
 
     ready = work.join(texts, "doc_id").select("group", "block", "chunk", "doc_id", "asks", "text")
@@ -202,26 +214,31 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     near = stored(open_groups(docs, leaders, lone, size, percent))
     groups = stored(_components(near))
 
-    # Sets of the smaller group ask the larger group about their shared rare shingles.
-    own = {"component": F.coalesce("component", "doc_id"), "component_size": F.coalesce("component_size", F.lit(1))}
-    labelled = postings.drop("first").join(groups, "doc_id", "left").withColumns(own)
-    held = labelled.groupBy("token", "component", "component_size").agg(F.lit(1).alias("_")).drop("_")
-    several = held.groupBy("token").agg(F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1").select("token")
-    other = held.join(several, "token").select("token", F.col("component").alias("group"), F.col("component_size").alias("group_size"))
-    larger = "struct(group_size, -group) > struct(component_size, -component)"
+    # Linked sets form one group (even number); sets that miss their leader's similarity form another (odd).
+    placed = (
+        postings.select("doc_id", "n")
+        .distinct()
+        .join(groups.select("doc_id", "component"), "doc_id", "left")
+        .join(leaders.select("doc_id", F.col("group").alias("leader")), "doc_id", "left")
+        .select("doc_id", "n", F.coalesce(F.col("component") * 2, F.col("leader") * 2 + 1, F.col("doc_id") * 2).alias("own"))
+    )
+    placed = stored(placed.join(placed.groupBy("own").agg(F.count(F.lit(1)).alias("own_size")), "own"))
+
+    # Sets of the smaller group ask the larger one about their shared rare shingles; loose groups ask themselves.
+    labelled = postings.select("doc_id", "token").join(placed, "doc_id")
+    held = labelled.groupBy("token", "own", "own_size").agg(F.count(F.lit(1)).alias("_sets"))
+    other = held.select("token", F.col("own").alias("group"), F.col("own_size").alias("group_size"), "_sets")
+    itself = (F.col("group") == F.col("own")) & (F.col("own") % 2 != 0) & (F.col("_sets") > 1)
     asking = (
         labelled.join(other, "token")
-        .where(larger)
+        .where(itself | F.expr("struct(group_size, -group) > struct(own_size, -own)"))
         .groupBy("doc_id", "n", "group", "group_size")
         .agg(F.count(F.lit(1)).alias("shared"))
         .where(F.col("shared") >= enough)
     )
-    asked = leaders.withColumn("group_size", F.lit(1))  # lone sets that were compared already
+    asked = leaders.select("doc_id", (F.col("group") * 2).alias("group"), F.lit(1).alias("group_size"))
     queries = stored(asking.join(asked, ["doc_id", "group", "group_size"], "left_anti").select("group", "doc_id"))
-    wanted = queries.select("group").distinct()
-    members = wanted.join(groups.select(F.col("component").alias("group"), "doc_id"), "group", "left").select(
-        "group", F.coalesce("doc_id", "group").alias("doc_id")
-    )
+    members = placed.select(F.col("own").alias("group"), "doc_id").join(queries.select("group").distinct(), "group")
     far = stored(open_groups(docs, queries, members, size, percent))
     final = _components(near.unionByName(far)) if not far.isEmpty() else groups
 
