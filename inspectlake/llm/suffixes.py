@@ -31,9 +31,9 @@ from inspectlake.workspace import stored
 ANCHOR_BYTES = 24
 #: String starts that a bucket settles together before it sorts suffixes.
 STEP = 4
-#: Bits of the filter for anchors that occur twice, in ``FILTER_PARTS`` parts. Chance hits cost time only.
-FILTER_BITS, FILTER_PARTS = 28, 64
-BUCKET_ANCHORS = 250_000
+#: Bits of each filter of anchors. Chance hits cost time only.
+FILTER_BITS = 28
+BUCKET_ANCHORS = 200_000
 BUCKET_DOCS = 4_000
 SORTED_SYMBOLS = 400_000
 
@@ -133,6 +133,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return found, hashes[found], sums
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the ranges that begin at ``starts``, one range after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _pack(values: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
 
@@ -141,75 +146,106 @@ def _unpack(parts: pa.ChunkedArray, kind) -> np.ndarray:
     return np.concatenate([np.frombuffer(zstandard.decompress(p), kind) for p in parts.to_pylist()])
 
 
-def repeated_anchors(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
-    """(filter of anchors that occur twice or more, number of anchors); the filter has a fixed size."""
-    low = FILTER_BITS - FILTER_PARTS.bit_length() + 1
+def placed_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(text, low, at, high, hash, key) of every anchor; ``key`` tells the bytes from ``low`` to ``high``.
+
+    They reach as far as any string of ``length`` that holds the anchor.
+    """
+    at, hashes, sums = anchors(data, offsets, length)
+    text = np.searchsorted(offsets, at, "right") - 1
+    low = np.maximum(at - (length - ANCHOR_BYTES), offsets[text])
+    high = np.minimum(at + length, offsets[text + 1])
+    return text, low, at, high, hashes, mix(range_hashes(sums, low, at) * np.uint64(3) + range_hashes(sums, at, high))
+
+
+def anchor_filters(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(anchors that occur twice, those of them in different surroundings, number of anchors).
+
+    The first two are bit maps of fixed size over the first bits of the hash.
+    """
+    parts = min(max(6, (docs.count() // BUCKET_DOCS).bit_length()), FILTER_BITS - 3)
+    low = FILTER_BITS - parts
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors(data, offsets, length)[1] for _, data, offsets in text_slices(batch)]
-            bits = np.sort(np.concatenate(found) >> np.uint64(64 - FILTER_BITS)) if found else np.zeros(0, np.uint64)
-            cuts = np.searchsorted(bits >> np.uint64(low), np.arange(FILTER_PARTS + 1))
-            values = (bits & np.uint64((1 << low) - 1)).astype(np.uint32)
-            packed = [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(FILTER_PARTS)), pa.array(packed)], names=["part", "bits"])
+            found = [placed_anchors(data, offsets, length)[-2:] for _, data, offsets in text_slices(batch)]
+            if found:
+                hashes, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+                order = np.argsort(hashes)
+                bits, keys = hashes[order] >> np.uint64(64 - FILTER_BITS), keys[order]
+                cuts = np.searchsorted(bits >> np.uint64(low), np.arange((1 << parts) + 1))
+                values = (bits & np.uint64((1 << low) - 1)).astype(np.uint32)
+                columns = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for x in (values, keys)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(1 << parts)), *map(pa.array, columns)], names=["part", "bits", "keys"]
+                )
 
     def repeats(table: pa.Table) -> pa.Table:
-        counts = np.zeros(1 << low, np.uint8)
-        n = 0
-        for packed in table.column("bits").to_pylist():
-            found, times = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
-            counts[found] = np.minimum(counts[found] + np.minimum(times, 2), 2)
-            n += len(packed) // 4
-        return pa.table({"part": table.column("part")[:1], "bits": [np.packbits(counts > 1).tobytes()], "n": [n]})
-
-    counted = docs.select("text").mapInArrow(places, "part long, bits binary").groupBy("part")
-    rows = sorted(counted.applyInArrow(repeats, "part long, bits binary, n long").collect())  # FILTER_PARTS rows
-    if not rows:
-        return np.zeros(1 << (FILTER_BITS - 3), np.uint8), 0
-    return np.frombuffer(b"".join(r.bits for r in rows), np.uint8), sum(r.n for r in rows)
+        bits = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("bits").to_pylist()])
+        keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()])
+        order = np.lexsort((keys, bits))
+        bits, keys = bits[order], keys[order]
+        again = bits[1:] == bits[:-1]
+        maps = []
+        for chosen in (again, again & (keys[1:] != keys[:-1])):
+            marks = np.zeros(1 << low, bool)
+            marks[bits[1:][chosen]] = True
+            maps.append([np.packbits(marks).tobytes()])
+        return pa.table({"part": table.column("part")[:1], "twice": maps[0], "differ": maps[1], "n": [len(bits)]})
+
+    counted = docs.select("text").mapInArrow(places, "part long, bits binary, keys binary").groupBy("part")
+    rows = counted.applyInArrow(repeats, "part long, twice binary, differ binary, n long").collect()  # fixed size in all
+    maps = np.zeros((2, 1 << parts, 1 << (low - 3)), np.uint8)
+    for row in rows:
+        maps[0, row.part], maps[1, row.part] = np.frombuffer(row.twice, np.uint8), np.frombuffer(row.differ, np.uint8)
+    return maps[0].ravel(), maps[1].ravel(), sum(r.n for r in rows)
+
+
+def _in_map(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return bitmap[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))) & np.uint64(1) > 0
 
 
 SURROUNDINGS = "bucket long, docs binary, hashes binary, keys binary, bounds binary, sizes binary, bytes binary"
 
 
-def surroundings(docs: DataFrame, length: int, repeated: np.ndarray, buckets: int) -> DataFrame:
-    """Repeated anchors with the bytes around them (``SURROUNDINGS``), packed by bucket.
+def surroundings(docs: DataFrame, length: int, twice: np.ndarray, differ: np.ndarray, buckets: int) -> DataFrame:
+    """Repeated anchors and where they are (``SURROUNDINGS``), packed by bucket.
 
-    The bytes reach as far as any string of ``length`` that holds the anchor.
-    Among equal ones of one batch only the first carries its bytes.
+    Only anchors in different surroundings bring the bytes around them, and of
+    equal ones in one batch only the first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)  # 2 ** FILTER_BITS bits
+    shared = docs.sparkSession.sparkContext.broadcast((twice, differ))  # 2 ** FILTER_BITS bits each
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
+            found, texts, base = [], [], 0
             for row, data, offsets in text_slices(batch):
-                at, hashes, sums = anchors(data, offsets, length)
-                bit = hashes >> np.uint64(64 - FILTER_BITS)
-                twice = shared.value[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))) & np.uint64(1)
-                at, hashes = at[twice > 0], hashes[twice > 0]
-                text = np.searchsorted(offsets, at, "right") - 1
-                low = np.maximum(at - (length - ANCHOR_BYTES), offsets[text])
-                high = np.minimum(at + length, offsets[text + 1])
-                keys = mix(range_hashes(sums, low, at) * np.uint64(3) + range_hashes(sums, at, high))
-                doc = ids[row + text]
-                order = np.lexsort((at - offsets[text], doc, keys, hashes % np.uint64(buckets)))
-                at, hashes, low, high, keys, doc, text = (x[order] for x in (at, hashes, low, high, keys, doc, text))
-                first = np.ones(len(at), bool)
-                first[1:] = keys[1:] != keys[:-1]
-                sizes = np.where(first, high - low, 0)
-                bounds = np.stack([low, at, high], axis=1) - offsets[text][:, None]
-                used, cuts = np.unique(hashes % np.uint64(buckets), return_index=True)
-                rows = []
-                for bucket, a, b in zip(used.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(at)], strict=True):
-                    n = sizes[a:b]
-                    places = np.repeat(low[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    columns = (doc[a:b], hashes[a:b], keys[a:b], bounds[a:b], n.astype(np.int32), data[places])
-                    rows.append((bucket, *map(_pack, columns)))
-                if rows:
-                    names = [c.split()[0] for c in SURROUNDINGS.split(", ")]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
+                text, low, at, high, hashes, keys = placed_anchors(data, offsets, length)
+                some = _in_map(shared.value[0], hashes)
+                columns = (ids[row + text], offsets[text] + base, low + base, at + base, high + base, hashes, keys)
+                found.append([x[some] for x in columns])
+                texts.append(data)
+                base += len(data)
+            if not found:
+                continue
+            data = np.concatenate(texts)
+            doc, zero, low, at, high, hashes, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+            del found, texts
+            order = np.lexsort((at - zero, doc, keys, hashes % np.uint64(buckets)))
+            doc, zero, low, at, high, hashes, keys = (x[order] for x in (doc, zero, low, at, high, hashes, keys))
+            first = np.ones(len(at), bool)
+            first[1:] = keys[1:] != keys[:-1]
+            sizes = np.where(first & _in_map(shared.value[1], hashes), high - low, 0)
+            used, cuts = np.unique(hashes % np.uint64(buckets), return_index=True)
+            names = [c.split()[0] for c in SURROUNDINGS.split(", ")]
+            for bucket, a, b in zip(used.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(at)], strict=True):
+                n = sizes[a:b]
+                bounds = np.stack([low[a:b], at[a:b], high[a:b]], axis=1) - zero[a:b][:, None]
+                around = data[_ranges(low[a:b], n)]
+                columns = (doc[a:b], hashes[a:b], keys[a:b], bounds, n.astype(np.int32), around)
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (bucket, *map(_pack, columns))], names=names)
 
     return docs.select("doc_id", "text").mapInArrow(collect, SURROUNDINGS)
 
@@ -244,6 +280,8 @@ def find_copies(bucket: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray,
     some = np.flatnonzero(first)
     some = some[_contested(hashes[some])]
     if len(some):
+        data = data[_ranges(begin[some], sizes[some])]
+        begin[some] = np.cumsum(sizes[some]) - sizes[some]
         # String starts in steps; all strings of a step share its core, so copies agree in it.
         sums = prefix_hashes(data)
         last = -np.arange(0, length - ANCHOR_BYTES + 1, STEP)
@@ -313,7 +351,7 @@ def remove_copies(docs: DataFrame, length: int = 100) -> DataFrame:
     Strings may overlap, and removal does not change what counts as a copy.
     Returns doc_id, n_bytes, kept (binary), removed (array of from and to).
     """
-    repeated, n_anchors = repeated_anchors(docs, length)
+    twice, differ, n_anchors = anchor_filters(docs, length)
     buckets = 1 + n_anchors // BUCKET_ANCHORS
     doc_buckets = 1 + docs.count() // BUCKET_DOCS
 
@@ -326,7 +364,7 @@ def remove_copies(docs: DataFrame, length: int = 100) -> DataFrame:
         return pa.table([pa.array(used, pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], names=names)
 
     names = ["place", "docs", "low", "high"]
-    found = surroundings(docs, length, repeated, buckets).groupBy("bucket")
+    found = surroundings(docs, length, twice, differ, buckets).groupBy("bucket")
     copies = stored(found.applyInArrow(settle, "place long, docs binary, low binary, high binary"))
 
     def place_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
