@@ -3,11 +3,12 @@
 A suffix array of a whole corpus fits no task, so the work is cut where equal
 strings are sure to meet. Anchors are short byte runs chosen by hash such that
 equal strings of ``length`` bytes both hold the same one at the same offset.
-Anchors that occur once are dropped early. The others travel with the bytes
-around them, packed in columns, to one bucket per hash range. A bucket settles
-surroundings that are equal as a whole, then equal parts of them, and sorts the
-suffixes of what still differs. Neighbours in the suffix array that share
-``length`` bytes are copies, and all but the earliest are removed.
+Anchors that occur once are dropped early. The others meet in one bucket per
+hash range, packed in columns. Surroundings that are equal as a whole settle
+there without their bytes. The earliest of each kind then travel with their
+bytes; a bucket compares parts of them and sorts the suffixes of what still
+differs. Neighbours in the suffix array that share ``length`` bytes are copies,
+and all but the earliest are removed.
 
 ``suffix_array`` builds the array in linear time by grouping: suffixes are
 grouped by their Lyndon prefix, from the largest group down, and each group
@@ -158,47 +159,43 @@ def placed_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return text, low, at, high, hashes, mix(range_hashes(sums, low, at) * np.uint64(3) + range_hashes(sums, at, high))
 
 
-def anchor_filters(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """(anchors that occur twice, those of them in different surroundings, number of anchors).
+def _mark_parts(bits: np.ndarray, parts: int) -> list[bytes]:
+    """Numbers below ``2 ** FILTER_BITS``, dealt by their first bits to ``2 ** parts`` packed lists."""
+    bits, low = np.sort(bits), FILTER_BITS - parts
+    cuts = np.searchsorted(bits >> np.uint64(low), np.arange((1 << parts) + 1))
+    values = (bits & np.uint64((1 << low) - 1)).astype(np.uint32)
+    return [_pack(values[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    The first two are bit maps of fixed size over the first bits of the hash.
-    """
-    parts = min(max(6, (docs.count() // BUCKET_DOCS).bit_length()), FILTER_BITS - 3)
+
+def _bitmap(listed: DataFrame, parts: int, least: int) -> tuple[np.ndarray, int]:
+    """(map of numbers listed ``least`` times or more, numbers in all) from rows (part, bits); its size is fixed."""
     low = FILTER_BITS - parts
 
+    def merge(table: pa.Table) -> pa.Table:
+        values = _unpack(table.column("bits"), np.uint32)
+        found, times = np.unique(values, return_counts=True)
+        marks = np.zeros(1 << low, bool)
+        marks[found[times >= least]] = True
+        return pa.table({"part": table.column("part")[:1], "map": [np.packbits(marks).tobytes()], "n": [len(values)]})
+
+    rows = listed.groupBy("part").applyInArrow(merge, "part long, map binary, n long").collect()
+    maps = np.zeros((1 << parts, 1 << (low - 3)), np.uint8)
+    for row in rows:
+        maps[row.part] = np.frombuffer(row.map, np.uint8)
+    return maps.ravel(), sum(r.n for r in rows)
+
+
+def repeated_anchors(docs: DataFrame, length: int, parts: int) -> tuple[np.ndarray, int]:
+    """(bit map of anchors that occur twice or more, number of anchors)."""
+
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [placed_anchors(data, offsets, length)[-2:] for _, data, offsets in text_slices(batch)]
+            found = [anchors(data, offsets, length)[1] for _, data, offsets in text_slices(batch)]
             if found:
-                hashes, keys = (np.concatenate(x) for x in zip(*found, strict=True))
-                order = np.argsort(hashes)
-                bits, keys = hashes[order] >> np.uint64(64 - FILTER_BITS), keys[order]
-                cuts = np.searchsorted(bits >> np.uint64(low), np.arange((1 << parts) + 1))
-                values = (bits & np.uint64((1 << low) - 1)).astype(np.uint32)
-                columns = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)] for x in (values, keys)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(1 << parts)), *map(pa.array, columns)], names=["part", "bits", "keys"]
-                )
-
-    def repeats(table: pa.Table) -> pa.Table:
-        bits = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("bits").to_pylist()])
-        keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()])
-        order = np.lexsort((keys, bits))
-        bits, keys = bits[order], keys[order]
-        again = bits[1:] == bits[:-1]
-        maps = []
-        for chosen in (again, again & (keys[1:] != keys[:-1])):
-            marks = np.zeros(1 << low, bool)
-            marks[bits[1:][chosen]] = True
-            maps.append([np.packbits(marks).tobytes()])
-        return pa.table({"part": table.column("part")[:1], "twice": maps[0], "differ": maps[1], "n": [len(bits)]})
-
-    counted = docs.select("text").mapInArrow(places, "part long, bits binary, keys binary").groupBy("part")
-    rows = counted.applyInArrow(repeats, "part long, twice binary, differ binary, n long").collect()  # fixed size in all
-    maps = np.zeros((2, 1 << parts, 1 << (low - 3)), np.uint8)
-    for row in rows:
-        maps[0, row.part], maps[1, row.part] = np.frombuffer(row.twice, np.uint8), np.frombuffer(row.differ, np.uint8)
-    return maps[0].ravel(), maps[1].ravel(), sum(r.n for r in rows)
+                lists = _mark_parts(np.concatenate(found) >> np.uint64(64 - FILTER_BITS), parts)
+                yield pa.RecordBatch.from_arrays([pa.array(range(1 << parts)), pa.array(lists)], names=["part", "bits"])
+
+    return _bitmap(docs.select("text").mapInArrow(places, "part long, bits binary"), parts, 2)
 
 
 def _in_map(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -209,13 +206,18 @@ def _in_map(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 SURROUNDINGS = "bucket long, docs binary, hashes binary, keys binary, bounds binary, sizes binary, bytes binary"
 
 
-def surroundings(docs: DataFrame, length: int, twice: np.ndarray, differ: np.ndarray, buckets: int) -> DataFrame:
+def _place_hash(doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return mix(mix(doc.astype(np.uint64)) + place.astype(np.uint64))
+
+
+def surroundings(
+    docs: DataFrame, length: int, repeated: np.ndarray, buckets: int, wanted: np.ndarray | None = None
+) -> DataFrame:
     """Repeated anchors and where they are (``SURROUNDINGS``), packed by bucket.
 
-    Only anchors in different surroundings bring the bytes around them, and of
-    equal ones in one batch only the first.
+    With ``wanted``, a bit map of places, only the anchors there, with the bytes around them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((twice, differ))  # 2 ** FILTER_BITS bits each
+    shared = docs.sparkSession.sparkContext.broadcast((repeated, wanted))  # 2 ** FILTER_BITS bits each
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,6 +226,8 @@ def surroundings(docs: DataFrame, length: int, twice: np.ndarray, differ: np.nda
             for row, data, offsets in text_slices(batch):
                 text, low, at, high, hashes, keys = placed_anchors(data, offsets, length)
                 some = _in_map(shared.value[0], hashes)
+                if shared.value[1] is not None:
+                    some &= _in_map(shared.value[1], _place_hash(ids[row + text], at - offsets[text]))
                 columns = (ids[row + text], offsets[text] + base, low + base, at + base, high + base, hashes, keys)
                 found.append([x[some] for x in columns])
                 texts.append(data)
@@ -235,9 +239,7 @@ def surroundings(docs: DataFrame, length: int, twice: np.ndarray, differ: np.nda
             del found, texts
             order = np.lexsort((at - zero, doc, keys, hashes % np.uint64(buckets)))
             doc, zero, low, at, high, hashes, keys = (x[order] for x in (doc, zero, low, at, high, hashes, keys))
-            first = np.ones(len(at), bool)
-            first[1:] = keys[1:] != keys[:-1]
-            sizes = np.where(first & _in_map(shared.value[1], hashes), high - low, 0)
+            sizes = (high - low) * (shared.value[1] is not None)
             used, cuts = np.unique(hashes % np.uint64(buckets), return_index=True)
             names = [c.split()[0] for c in SURROUNDINGS.split(", ")]
             for bucket, a, b in zip(used.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(at)], strict=True):
@@ -268,17 +270,25 @@ def _contested(groups: np.ndarray) -> np.ndarray:
     return counts[which] > 1
 
 
-def find_copies(bucket: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc_id, from, to) byte ranges of one bucket that are covered by strings with an earlier copy."""
+def equal_surroundings(bucket: pa.Table) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """((doc_id, from, to) of surroundings that equal earlier ones, hashed places of those that need their bytes)."""
     doc, hashes, keys = (_unpack(bucket.column(c), k) for c, k in (("docs", "i8"), ("hashes", "u8"), ("keys", "u8")))
     low, at, high = _unpack(bucket.column("bounds"), "i8").reshape(-1, 3).T
-    sizes, data = _unpack(bucket.column("sizes"), "i4").astype(np.int64), _unpack(bucket.column("bytes"), "u1")
-    begin = np.cumsum(sizes) - sizes
     first, later = _earliest(keys, doc, at)
-    out = [(doc[later], low[later], high[later])]
-
     some = np.flatnonzero(first)
     some = some[_contested(hashes[some])]
+    return (doc[later], low[later], high[later]), _place_hash(doc[some], at[some])
+
+
+def find_copies(bucket: pa.Table, length: int) -> tuple[np.ndarray, ...]:
+    """(doc_id, from, to) of strings in one bucket that have an earlier copy in other surroundings."""
+    doc, hashes, keys = (_unpack(bucket.column(c), k) for c, k in (("docs", "i8"), ("hashes", "u8"), ("keys", "u8")))
+    low, at, high = _unpack(bucket.column("bounds"), "i8").reshape(-1, 3).T
+    sizes, data = _unpack(bucket.column("sizes"), "i4").astype(np.int64), _unpack(bucket.column("bytes"), "u1")
+    begin = np.cumsum(sizes) - sizes
+    out = [(doc[:0], low[:0], high[:0])]
+    some = np.flatnonzero(_earliest(keys, doc, at)[0])
+    some = some[_contested(hashes[some])]
     if len(some):
         data = data[_ranges(begin[some], sizes[some])]
         begin[some] = np.cumsum(sizes[some]) - sizes[some]
@@ -351,21 +361,38 @@ def remove_copies(docs: DataFrame, length: int = 100) -> DataFrame:
     Strings may overlap, and removal does not change what counts as a copy.
     Returns doc_id, n_bytes, kept (binary), removed (array of from and to).
     """
-    twice, differ, n_anchors = anchor_filters(docs, length)
-    buckets = 1 + n_anchors // BUCKET_ANCHORS
     doc_buckets = 1 + docs.count() // BUCKET_DOCS
+    parts = min(max(6, doc_buckets.bit_length()), FILTER_BITS - 3)
+    repeated, n_anchors = repeated_anchors(docs, length, parts)
+    buckets = 1 + n_anchors // BUCKET_ANCHORS
 
-    def settle(bucket: pa.Table) -> pa.Table:
-        doc, low, high = find_copies(bucket, length)
-        place = _doc_bucket(doc, doc_buckets)
-        order = np.lexsort((low, doc, place))
+    def by_doc(found: tuple[np.ndarray, ...]) -> list[tuple]:
+        place = _doc_bucket(found[0], doc_buckets)
+        order = np.lexsort((found[1], found[0], place))
         used, cuts = np.unique(place[order], return_index=True)
-        parts = [[_pack(x) for x in np.split(v[order], cuts[1:])] for v in (doc, low, high)] if len(doc) else [[]] * 3
-        return pa.table([pa.array(used, pa.int64()), *(pa.array(p, pa.binary()) for p in parts)], names=names)
+        columns = [[_pack(x) for x in np.split(v[order], cuts[1:])] for v in found]
+        return list(zip(used.tolist(), *columns, strict=True)) if len(order) else []
 
-    names = ["place", "docs", "low", "high"]
-    found = surroundings(docs, length, twice, differ, buckets).groupBy("bucket")
-    copies = stored(found.applyInArrow(settle, "place long, docs binary, low binary, high binary"))
+    def table(rows: list[tuple]) -> pa.Table:
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        types = [pa.int64(), *[pa.binary()] * 3]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["place", "docs", "low", "high"])
+
+    def settle_equal(bucket: pa.Table) -> pa.Table:
+        copies, open_places = equal_surroundings(bucket)
+        lists = _mark_parts(open_places >> np.uint64(64 - FILTER_BITS), parts)
+        # Parts of the map of open places are numbered below zero.
+        return table(by_doc(copies) + [(-1 - part, None, bits, None) for part, bits in enumerate(lists)])
+
+    def settle_others(bucket: pa.Table) -> pa.Table:
+        return table(by_doc(find_copies(bucket, length)))
+
+    schema = "place long, docs binary, low binary, high binary"
+    equal = stored(surroundings(docs, length, repeated, buckets).groupBy("bucket").applyInArrow(settle_equal, schema))
+    listed = equal.where("place < 0").select((-1 - F.col("place")).alias("part"), F.col("low").alias("bits"))
+    wanted, _ = _bitmap(listed, parts, 1)
+    others = surroundings(docs, length, repeated, buckets, wanted).groupBy("bucket").applyInArrow(settle_others, schema)
+    copies = equal.where("place >= 0").unionByName(stored(others))
 
     def place_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
