@@ -115,8 +115,8 @@ def rank_rules(docs: DataFrame, rules: dict[str, Callable[[Measures], bool]] = R
                     began = time.perf_counter()
                     rejected[name] += rule(m)
                     seconds[name] += time.perf_counter() - began
-        rows = [(name, seconds[name], rejected[name]) for name in rules]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["rule", "s", "n"])
+        columns = [list(rules), [float(seconds[name]) for name in rules], [int(rejected[name]) for name in rules]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["rule", "s", "n"])
 
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0).select("text").limit(SAMPLE_ROWS)
     tried = some.mapInArrow(trial, "rule string, s double, n long").groupBy("rule").agg(F.sum("s"), F.sum("n"))

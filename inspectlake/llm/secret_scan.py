@@ -32,7 +32,7 @@ _CODE[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(len(ALPHABET))
 SAMPLE_ONE_IN = 32
 SAMPLE_ROWS = 2_000
 #: Mean log-likelihood ratio per character from which a string counts as random.
-THRESHOLD = 0.35
+THRESHOLD = 1.7
 
 
 class RandomnessModel:

@@ -98,7 +98,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     responses. Other columns are ignored, and repeated rows give repeated
     records. An archive gets its final name when it is complete.
     """
-    # The payload, not its text columns, decides equality; only its hash is compared.
+    system, root = locate(folder)
+    system.create_dir(root, recursive=True)
     body = F.coalesce("html", F.lit("")).cast("binary")
     sized = pages.select("page_id", "url", body.alias("payload"), F.sha2(body, 256).alias("same"))
     first = (
