@@ -38,24 +38,23 @@ def quarantine_path(lake: str, label: str) -> str:
     return f"{lake.rstrip('/')}_quarantine/{label}"
 
 
-def capped_records(records: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` smallest positions with their record, and whether the cap cut any.
+def capped_records(records: DataFrame, limit: int | None) -> DataFrame:
+    """The ``limit`` smallest positions (all without a limit) with their record, and whether the cap cut any.
 
     The records are counted first; only a run with more than ``limit``
     positions is numbered, by a distributed range sort, so the cap never
     gathers records into one task and an uncapped run is not sorted at all.
     """
     kept = records.select("record_position", "record")
-    if records.count() <= limit:
+    if limit is None or records.count() <= limit:
         return kept.withColumn("cap_reached", F.lit(False))
     ranked = number_rows(kept, ["record_position"], "_rank")
     return ranked.where(F.col("_rank") <= limit).select("record_position", "record", F.lit(True).alias("cap_reached"))
 
 
-def row_limit_of(runs: DataFrame, run: Column) -> int:
-    """The run's row cap (one row of the run log), or the default cap."""
-    value = runs.where(F.col("run_id") == run).select(F.max("row_limit")).first()[0]
-    return DEFAULT_ROW_LIMIT if value is None else int(value)
+def row_limit_of(runs: DataFrame, run: Column) -> int | None:
+    """The row cap that the run log gives for a run; None, no cap, where it gives none."""
+    return runs.where(F.col("run_id") == run).select(F.max("row_limit").cast("long")).first()[0]
 
 
 def conform_report(records: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def conform_report(records: DataFrame) -> DataFrame:
 def quarantine(records: DataFrame) -> DataFrame:
     """One row per bad record and failing column, with the reason."""
     fields = with_fields(records)
-    not_object = F.json_object_keys("record").isNull()
+    not_object = F.col("_fields").isNull()
     checks = [
         F.when(not_object, F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("not_json").alias("reason")))
     ]

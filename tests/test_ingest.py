@@ -70,6 +70,26 @@ def test_typing_rules(spark):
     assert reasons == {(1, "score", "unparsable"), (1, "grade_date", "unparsable"), (3, None, "not_json")}
 
 
+def test_strict_parsing(spark):
+    # Made-up records for the test: trailing text, single quotes, a type suffix and a quoted location.
+    raw = _raw(spark, [
+        '{"camis":"1"} trailing', "{'camis':'1'}", '{"camis":"3","score":"12d","location_point1":"abc"}', '[{"camis":"4"}]',
+        '{"camis":"5","score":" 1.5e1 "}', None,
+    ])
+    typed = {r.record_position: r for r in typed_records(unique_records(raw)).collect()}
+    assert [typed[i].camis for i in range(6)] == [None, None, "3", None, "5", None]
+    assert typed[2].score is None and typed[2].location_point1 == '"abc"' and typed[4].score == 15.0
+    reasons = {(r.record_position, r.column_name, r.reason) for r in m.quarantine(unique_records(raw)).collect()}
+    assert reasons == {(2, "score", "unparsable"), *[(i, None, "not_json") for i in (0, 1, 3, 5)]}
+
+
+def test_runs_without_a_logged_cap_are_not_cut(spark):
+    raw = _raw(spark, ['{"camis":"1"}'] * 3)
+    runs = spark.createDataFrame([(2, 1)], "run_id long, row_limit long")
+    assert m.row_limit_of(runs, F.lit(1)) is None and m.row_limit_of(runs, F.lit(2)) == 1
+    assert m.capped_records(unique_records(raw), None).count() == 3
+
+
 def test_no_records_give_empty_typed_table(spark):
     typed = typed_records(unique_records(_raw(spark, []).where(F.lit(False))))
     assert typed.count() == 0 and len(typed.columns) == 28
