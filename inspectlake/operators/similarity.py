@@ -9,6 +9,8 @@ threshold; every candidate is then verified exactly.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from inspectlake.workspace import stored
 
 def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """(id_a, id_b, similarity) for id_a < id_b; ``sets`` has ``id`` and ``tokens`` (distinct)."""
-    t = float(threshold)
+    # As a fraction of whole numbers, so that no bound is rounded.
+    part, whole = Fraction(str(threshold)).as_integer_ratio()
     # The sets are stored once: the token counts, the prefixes and both sides
     # of the verification read them without re-running the source.
     sized = stored(
@@ -30,7 +33,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     ranked = lookup_join(occurrences, frequency, ["token"]).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("_df", "token"))).alias("_ordered")
     )
-    prefix_len = F.col("_n") - F.ceil(F.lit(t) * F.col("_n")) + F.lit(1)
+    prefix_len = F.expr(f"_n - ({part}L * _n + {whole - 1}L) div {whole}L + 1")
     prefixes = (
         sized.join(ranked, "id")
         .select("id", "_n", F.explode(F.slice("_ordered", 1, prefix_len.cast("int"))).alias("_p"))
@@ -38,7 +41,7 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     )
     a = prefixes.select(F.col("id").alias("id_a"), F.col("_n").alias("_na"), "token")
     b = prefixes.select(F.col("id").alias("id_b"), F.col("_n").alias("_nb"), "token")
-    size_ok = (F.col("_na") >= F.lit(t) * F.col("_nb")) & (F.col("_nb") >= F.lit(t) * F.col("_na"))
+    size_ok = F.expr(f"{whole}L * _na >= {part}L * _nb AND {whole}L * _nb >= {part}L * _na")
     candidates = a.join(b, "token").where((F.col("id_a") < F.col("id_b")) & size_ok).select("id_a", "id_b").distinct()
     left = sized.select(F.col("id").alias("id_a"), F.col("tokens").alias("_ta"))
     right = sized.select(F.col("id").alias("id_b"), F.col("tokens").alias("_tb"))
@@ -46,6 +49,9 @@ def jaccard_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     scored = lookup_join(with_left, right, ["id_b"], lookup_rows=set_count).select(
         "id_a",
         "id_b",
-        (F.size(F.array_intersect("_ta", "_tb")) / F.size(F.array_union("_ta", "_tb"))).alias("similarity"),
+        F.size(F.array_intersect("_ta", "_tb")).alias("_shared"),
+        F.size(F.array_union("_ta", "_tb")).alias("_all"),
+    )
+    return scored.where(F.expr(f"{whole}L * _shared >= {part}L * _all")).select(
+        "id_a", "id_b", (F.col("_shared") / F.col("_all")).alias("similarity")
     )
-    return scored.where(F.col("similarity") >= t)

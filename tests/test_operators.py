@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from inspectlake.operators.joins import lookup_join
 from inspectlake.operators.numbering import number_rows
+from inspectlake.operators.similarity import jaccard_pairs
 from inspectlake.schema import LOCATION_KEYS
 from inspectlake.sources.tables import read_citations
 from tests.compare import normalized
@@ -29,6 +30,12 @@ def test_numbering_is_gap_free_with_ties_and_nulls(spark):
     assert number_rows(df.where(F.lit(False)), ["v"], "id").count() == 0
 
 
+def test_pairs_exactly_at_the_threshold_are_kept(spark):
+    rows = [(1, list(range(100))), (2, list(range(55))), (3, list(range(54)))]
+    pairs = jaccard_pairs(spark.createDataFrame(rows, "id long, tokens array<int>"), 0.55).collect()
+    assert {(r.id_a, r.id_b, r.similarity) for r in pairs} == {(1, 2, 0.55), (2, 3, 54 / 55)}
+
+
 def test_command_line_lists_and_runs_jobs(spark, sf_dir, tmp_path, capsys):
     from inspectlake.__main__ import find_jobs, main
 
