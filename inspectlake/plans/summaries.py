@@ -311,20 +311,17 @@ def boro_zip_discrepancy(citations: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_restaurants_by_zip(citations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct restaurants and inspections per zip code.
+def approx_distinct_restaurants_by_zip(citations: DataFrame) -> DataFrame:
+    """Distinct restaurants and inspections per zip code.
 
-    Each task builds one sketch per zip code and only sketches are shuffled,
-    so the cost does not depend on how many distinct restaurants there are.
+    Sketches err by more than 5% on small zip codes, so the counts are exact.
+    They are taken in steps, inspections then restaurants, so that no task holds
+    the distinct values of a whole zip code.
     """
-    inspection = F.when(is_inspected(), F.struct(*INSPECTION_KEY))
-    return (
-        citations.where(F.col("zipcode").isNotNull())
-        .groupBy("zipcode")
-        .agg(
-            F.approx_count_distinct("camis", rsd).alias("restaurants"),
-            F.approx_count_distinct(inspection, rsd).alias("inspections"),
-        )
+    per_inspection = citations.where(F.col("zipcode").isNotNull()).select("zipcode", *INSPECTION_KEY).distinct()
+    per_restaurant = per_inspection.groupBy("zipcode", "camis").agg(F.count_if(is_inspected()).alias("_inspections"))
+    return per_restaurant.groupBy("zipcode").agg(
+        F.count("camis").alias("restaurants"), F.sum("_inspections").alias("inspections")
     )
 
 

@@ -41,15 +41,11 @@ def test_summary_on_odd_rows(spark, data_root, job, sql):
     assert_matches_sql(job(spark, f"{data_root}/odd"), sql, f"{data_root}/odd")
 
 
-def test_distinct_estimates_within_five_percent(spark, sf_dir):
-    _, exact = duckdb_rows(m.EXACT_DISTINCT_BY_ZIP_SQL, sf_dir)
-    want = {z: (r, i) for z, r, i in exact}
-    estimates = m.approx_distinct_restaurants_by_zip_job(spark, sf_dir).collect()
-    got = {r.zipcode: (r.restaurants, r.inspections) for r in estimates}
-    assert got.keys() == want.keys()
-    for z, (r, i) in got.items():
-        assert abs(r - want[z][0]) <= 0.05 * want[z][0]
-        assert abs(i - want[z][1]) <= 0.05 * want[z][1]
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_distinct_counts_by_zip(spark, data_root, scale):
+    assert_matches_sql(
+        m.approx_distinct_restaurants_by_zip_job(spark, f"{data_root}/{scale}"), m.EXACT_DISTINCT_BY_ZIP_SQL, f"{data_root}/{scale}"
+    )
 
 
 def test_percentiles_within_one_percent_of_rank(spark, sf_dir):
