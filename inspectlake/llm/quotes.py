@@ -5,12 +5,12 @@ Every run of lines at one level is a quoted passage. Its normalised text is
 hashed and looked up among the earlier messages of the conversation: their whole
 own text, their paragraphs and their lines. The newest message that holds the
 passage at the lowest level is the one being answered. Quotes are then dropped,
-and each message follows the one it answers.
+and the messages of one exchange stand together, each after the one it answers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectlake.operators.numbering import number_rows
@@ -19,6 +19,8 @@ from inspectlake.workspace import stored
 QUOTE_MARKS = r"^([ \t]*>)+"
 QUOTED_LINE = r"(?m)^[ \t]*>.*(\n|\z)"
 MESSAGES_PER_ROW = 1_000
+#: Turns are looked through in blocks of two to this power.
+BLOCK_BITS = 12
 NO_TURN = (1 << 63) - 1
 KEY = ["conv_id", "turn", "message"]
 
@@ -81,28 +83,49 @@ def link_replies(messages: DataFrame) -> DataFrame:
         .groupBy("conv_id", "hash", "reply_to")
         .agg(F.min("answered").alias("answered"))
     )
-    found = passages.join(originals, ["conv_id", "hash"]).where("reply_to < turn")
+    found = newest_before(passages, originals)
     best = F.max(F.struct(-F.col("level"), "reply_to", "answered")).alias("best")
     return found.groupBy(*KEY).agg(best).select(*KEY, "best.reply_to", "best.answered")
 
 
-def reply_paths(messages: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``path``: the turns from the message that began the exchange down to this one."""
-    links = stored(links)
-    own = F.array(F.struct("turn", "message"))
-    paths = messages.join(links, KEY, "left").withColumn("path", own)
-    if links.isEmpty():
-        return paths
-    # Each round doubles how far a path reaches back, so a chain of n replies takes log2(n) rounds.
-    reach = stored(
-        links.select(*KEY, own.alias("path"), F.struct(F.col("reply_to").alias("turn"), F.col("answered").alias("message")).alias("next"))
+def newest_before(passages: DataFrame, originals: DataFrame) -> DataFrame:
+    """``passages`` with the newest original of the same hash before their turn; those without one go.
+
+    A phrase may be said and quoted any number of times in one conversation, so
+    rows are never paired: turns are cut into blocks, each passage looks back
+    within its block, and the newest original of all earlier blocks is carried in.
+    """
+    original = F.struct("reply_to", "answered")
+    events = originals.select("conv_id", "hash", F.col("reply_to").alias("turn"), original.alias("original")).unionByName(
+        passages, allowMissingColumns=True
     )
-    while not reach.where("next IS NOT NULL").isEmpty():
-        above = reach.select("conv_id", F.struct("turn", "message").alias("next"), F.col("path").alias("_up"), F.col("next").alias("_next"))
-        joined = reach.join(above, ["conv_id", "next"], "left")
-        up = F.when(F.col("next").isNotNull(), F.coalesce("_up", F.array("next"))).otherwise(F.slice("path", 1, 0))
-        reach = stored(joined.select(*KEY, F.concat(up, "path").alias("path"), F.col("_next").alias("next")))
-    return paths.drop("path").join(reach.drop("next"), KEY, "left").withColumn("path", F.coalesce("path", own))
+    events = events.withColumn("_block", F.shiftright("turn", BLOCK_BITS))
+    block = ["conv_id", "hash", "_block"]
+    # Ranges by value leave out originals of the passage's own turn.
+    within = Window.partitionBy(*block).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy(*block).agg(F.max("original").alias("_last"))
+    carried = carried.withColumn("_last", F.max("_last").over(earlier))
+    seen = events.withColumn("_seen", F.max("original").over(within)).where("message IS NOT NULL")
+    found = seen.join(carried, block).withColumn("_found", F.coalesce("_seen", "_last")).where("_found IS NOT NULL")
+    return found.select(*KEY, "level", "_found.reply_to", "_found.answered")
+
+
+def with_first_message(messages: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``reply_to`` and ``first``: the (turn, message) that began the exchange, for the rest their own."""
+    links = stored(links)
+    own = F.struct("turn", "message")
+    # Each round doubles how far a message looks back, so a chain of n replies takes log2(n) rounds.
+    above = F.struct(F.col("reply_to").alias("turn"), F.col("answered").alias("message"))
+    reach = links.select("conv_id", own.alias("own"), above.alias("first"), F.lit(True).alias("moved"))
+    while not reach.where("moved").isEmpty():
+        upper = reach.select("conv_id", F.col("own").alias("first"), F.col("first").alias("_further"))
+        joined = reach.join(upper, ["conv_id", "first"], "left")
+        further = F.coalesce("_further", "first").alias("first")
+        reach = stored(joined.select("conv_id", "own", further, F.col("_further").isNotNull().alias("moved")))
+    firsts = reach.select("conv_id", "own.turn", "own.message", "first")
+    placed = messages.join(links.join(firsts, KEY), KEY, "left")
+    return placed.withColumn("first", F.coalesce("first", own))
 
 
 def build_conversations(chats: DataFrame, per_row: int = MESSAGES_PER_ROW) -> DataFrame:
@@ -118,12 +141,13 @@ def build_conversations(chats: DataFrame, per_row: int = MESSAGES_PER_ROW) -> Da
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(NO_TURN)).alias("turn")
     plain = chats.select("conv_id", turn, "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
     messages = plain.withColumn("message", F.sha2(F.concat_ws("\0", F.coalesce("role", F.lit("\1")), "text"), 256))
-    placed = reply_paths(messages, link_replies(messages))
+    placed = with_first_message(messages, link_replies(messages))
+    content = own_text(F.col("text")).alias("content")
     numbered = number_rows(
-        placed.select("conv_id", "path", F.nullif("turn", F.lit(NO_TURN)).alias("turn"), "role", "reply_to", own_text(F.col("text")).alias("content")),
-        ["conv_id", "path"],
+        placed.select("conv_id", "first", "turn", "message", "role", "reply_to", content),
+        ["conv_id", "first", "turn", "message"],
         "_number",
-    )
+    ).withColumn("turn", F.nullif("turn", F.lit(NO_TURN)))
     first = numbered.groupBy("conv_id").agg(F.min("_number").alias("_first"))
     message = F.struct("_number", "role", "content", "turn", "reply_to")
     return (

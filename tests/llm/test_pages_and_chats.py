@@ -72,3 +72,24 @@ def test_conversations_follow_quotes(spark):
     parts = quotes.build_conversations(chats, per_row=2).where("conv_id = 1").collect()
     assert sorted(len(r.messages) for r in parts) == [1, 2, 2]
     assert quotes.build_conversations(chats.limit(0)).collect() == []
+
+
+def test_quotes_of_a_phrase_said_often(spark, monkeypatch):
+    """Each quote answers the newest message before it that said the phrase, also across blocks of turns."""
+    monkeypatch.setattr(quotes, "BLOCK_BITS", 2)
+    # These chat turns are made up for the test.
+    said = [turn for turn in range(40) if turn % 7 == 3 or turn in (0, 1)]
+    rows = [(1, turn, "user", "yes" if turn in said else f"> Yes\nanswer {turn}") for turn in range(40)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    (row,) = quotes.build_conversations(chats).collect()
+    assert {m.turn: m.reply_to for m in row.messages} == {
+        turn: None if turn in said else max(s for s in said if s < turn) for turn in range(40)
+    }
+
+
+def test_long_chain_of_replies_stays_together(spark):
+    # These chat turns are made up for the test.
+    rows = [(1, turn, "user", f"> say {turn - 2}\nsay {turn}") for turn in range(30)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    (row,) = quotes.build_conversations(chats).collect()
+    assert [m.turn for m in row.messages] == [*range(0, 30, 2), *range(1, 30, 2)]
