@@ -10,6 +10,8 @@ SCHEMAS = {
     "citations": CITATION_SCHEMA,
     "api_records": RAW_RECORD_SCHEMA,
     "extract_runs": RUN_LOG_SCHEMA,
+    "posted_citations": CITATION_SCHEMA,
+    "later_records": RAW_RECORD_SCHEMA,
 }
 
 
@@ -33,3 +35,13 @@ def read_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_extract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "extract_runs")
+
+
+def read_posted_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A later full extract, kept apart from the lake, whose grades were posted after the inspections."""
+    return read_table(spark, data_dir, "posted_citations")
+
+
+def read_later_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of the runs after the one in ``api_records``."""
+    return read_table(spark, data_dir, "later_records")

@@ -18,7 +18,7 @@ from inspectlake.functions.flags import is_closure, is_critical, is_inspected
 from inspectlake.schema import CITATION_COLUMNS, CITATION_SCHEMA, INSPECTION_KEY, LETTER_GRADES, RAW_RECORD_SCHEMA
 from inspectlake.plans.ingest import TYPED_COLUMNS_SQL
 from inspectlake.sources.records import position, typed_columns, with_fields
-from inspectlake.streaming.changelog import batch_writer, current_rows
+from inspectlake.streaming.changelog import batch_writer, current_rows, once_writer
 from inspectlake.workspace import run_dir
 
 
@@ -89,9 +89,15 @@ def ingest_records(
 def closure_alerts(
     spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """Log one alert per closed inspection in ``<table>/alerts``; returns the alerts with all codes known by now.
+
+    Codes that arrive after an alert update ``<table>/inspections`` and raise no further alert.
+    """
+    inspections = f"{table}/inspections"
     updates = closure_alert_updates(typed_record_stream(record_stream(spark, source, pattern, files_per_batch)))
-    run_to_end(updates, checkpoint, lambda w: w.outputMode("update").foreachBatch(batch_writer(table)))
-    current = current_rows(spark, table, INSPECTION_KEY)
+    sink = once_writer(inspections, f"{table}/alerts", INSPECTION_KEY, "_closed")
+    run_to_end(updates, checkpoint, lambda w: w.outputMode("update").foreachBatch(sink))
+    current = current_rows(spark, inspections, INSPECTION_KEY)
     return current.where("_closed").select(
         *INSPECTION_KEY, "dba", F.array_sort(F.col("_codes")).alias("critical_codes")
     )

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("citations", "api_records", "extract_runs")
+TABLES = ("citations", "api_records", "extract_runs", "posted_citations", "later_records")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -70,3 +70,20 @@ def test_daily_counts_across_batches_count_each_record_once(spark, sf_dir, tmp_p
                                   str(tmp_path / "table"), str(tmp_path / "ck"), files_per_batch=1)
     assert spark.read.parquet(str(tmp_path / "table")).select("batch").distinct().count() == 2
     assert_matches_sql(got, m.STREAM_DAILY_CITATION_COUNTS_SQL, sf_dir)
+
+
+def test_each_closure_alerts_once(spark, sf_dir, tmp_path):
+    raw = read_api_records(spark, sf_dir).where("attempt = 2")
+    # Records of one inspection arrive in different batches, and the job stops and restarts in between.
+    odd = F.pmod(F.col("row_in_page"), F.lit(2)) == 1
+    raw.where(~odd).coalesce(1).write.parquet(f"{tmp_path}/in/part0")
+    args = (f"{tmp_path}/in/*", "*.parquet", f"{tmp_path}/table", f"{tmp_path}/ck")
+    m.closure_alerts(spark, *args)
+    raw.where(odd).coalesce(1).write.parquet(f"{tmp_path}/in/part1")
+    final = m.closure_alerts(spark, *args)
+    alerts = spark.read.parquet(f"{tmp_path}/table/alerts")
+    keys = ["camis", "inspection_date", "inspection_type"]
+    seen = spark.read.parquet(f"{tmp_path}/table/inspections").groupBy("batch").agg(F.count_if("_closed")).collect()
+    assert len(seen) == 2 and all(closed for _, closed in seen), seen
+    assert alerts.count() == alerts.select(keys).distinct().count() == final.count() > 0
+    assert_matches_sql(final, m.STREAM_CLOSURE_ALERTS_SQL, sf_dir)
