@@ -1,15 +1,15 @@
 """Paged reads from the open-data API as a Spark data source.
 
 ``spark.read.format("inspection_api")`` plans one input partition per page
-of ``page_size`` records, up to ``limit`` records in the source's stable
-order, so executors fetch pages in parallel and no record passes through the
+of ``page_size`` records over everything the source holds, in its stable
+order; ``limit`` stops earlier, with a warning that says what is left out. So executors fetch pages in parallel and no record passes through the
 driver. A page that fails is fetched again up to ``retries`` times (three by
 default); a further failure fails the task, and with it the read. Each row is
 one record's position and its JSON text, ready for
 ``inspectlake.sources.records``.
 
 Transports: ``url`` fetches ``<url>?$limit=&$offset=&$order=`` over HTTP(S)
-with an optional app token; ``path`` reads page files named
+with an optional app token and an optional ``username`` and ``password``; ``path`` reads page files named
 ``page-<offset>.jsonl`` (one JSON object per line) from a folder, or the
 folders ``offset=<offset>/`` that ``DataFrame.write.partitionBy("offset").text``
 produces, on a local or mounted file system, which is how fetched pages are
@@ -18,21 +18,25 @@ replayed and tested.
 
 from __future__ import annotations
 
+import base64
 import json
 import os
+import sys
 import time
 import urllib.parse
 import urllib.request
+import warnings
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-DEFAULT_LIMIT = 1_000_000
 DEFAULT_PAGE_SIZE = 50_000
 DEFAULT_RETRIES = 3
+T = TypeVar("T")
 
 
-def with_retries(fetch: Callable[[], list[str]], retries: int = DEFAULT_RETRIES, backoff: float = 1.0) -> list[str]:
+def with_retries(fetch: Callable[[], T], retries: int = DEFAULT_RETRIES, backoff: float = 1.0) -> T:
     """Call ``fetch``; on failure call it again, at most ``retries`` more times."""
     for attempt in range(retries + 1):
         try:
@@ -58,29 +62,49 @@ class PagePartition(InputPartition):
 class InspectionApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = options
-        self.limit = int(options.get("limit", DEFAULT_LIMIT))
+        self.limit = int(options["limit"]) if "limit" in options else None
         self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
         self.retries = int(options.get("retries", DEFAULT_RETRIES))
         self.backoff = float(options.get("backoff_seconds", 1.0))
 
     def partitions(self) -> list[PagePartition]:
-        return [
-            PagePartition(offset, min(self.page_size, self.limit - offset))
-            for offset in range(0, self.limit, self.page_size)
-        ]
-
-    def _fetch_http(self, offset: int, size: int) -> list[str]:
-        query = {"$limit": size, "$offset": offset, "$order": self.options.get("order", ":id")}
+        count = self._count_http if "url" in self.options else self._count_files
+        end = total = with_retries(count, self.retries, self.backoff)
+        if self.limit is not None and self.limit < total:
+            warnings.warn(f"limit {self.limit} leaves out {total - self.limit} of {total} records", stacklevel=2)
+            end = self.limit
+        pages = [PagePartition(offset, min(self.page_size, end - offset)) for offset in range(0, end, self.page_size)]
+        return pages or [PagePartition(0, 0)]
+
+    def _get(self, query: dict[str, object]) -> list[dict]:
         request = urllib.request.Request(f"{self.options['url']}?{urllib.parse.urlencode(query)}")
         if "app_token" in self.options:
             request.add_header("X-App-Token", self.options["app_token"])
+        if "username" in self.options:
+            login = f"{self.options['username']}:{self.options.get('password', '')}"
+            request.add_header("Authorization", f"Basic {base64.b64encode(login.encode()).decode()}")
         with urllib.request.urlopen(request, timeout=float(self.options.get("timeout_seconds", 60))) as response:
-            return [json.dumps(r, ensure_ascii=False) for r in json.load(response)]
+            return json.load(response)
 
-    def _fetch_file(self, offset: int, size: int) -> list[str]:
+    def _count_http(self) -> int:
+        return int(self._get({"$select": "count(*) AS n"})[0]["n"])
+
+    def _count_files(self) -> int:
+        names = os.listdir(self._folder())
+        offsets = [int(n[7:]) for n in names if n.startswith("offset=")]
+        offsets += [int(n[5:-6]) for n in names if n.startswith("page-") and n.endswith(".jsonl")]
+        return max(offsets) + len(self._fetch_file(max(offsets), sys.maxsize)) if offsets else 0
+
+    def _fetch_http(self, offset: int, size: int) -> list[str]:
+        query = {"$limit": size, "$offset": offset, "$order": self.options.get("order", ":id")}
+        return [json.dumps(r, ensure_ascii=False) for r in self._get(query)]
+
+    def _folder(self) -> str:
         folder = self.options["path"]
-        if folder.startswith("file:"):
-            folder = urllib.parse.urlparse(folder).path
+        return urllib.parse.urlparse(folder).path if folder.startswith("file:") else folder
+
+    def _fetch_file(self, offset: int, size: int) -> list[str]:
+        folder = self._folder()
         written = os.path.join(folder, f"offset={offset}")
         if os.path.isdir(written):
             lines: list[str] = []
@@ -98,6 +122,8 @@ class InspectionApiReader(DataSourceReader):
             return [line.rstrip("\n") for line in handle if line.strip()][:size]
 
     def read(self, partition: PagePartition) -> Iterator[tuple[int, str]]:
+        if not partition.size:
+            return
         fetch = self._fetch_http if "url" in self.options else self._fetch_file
         records = with_retries(lambda: fetch(partition.offset, partition.size), self.retries, self.backoff)
         for i, record in enumerate(records[: partition.size]):
@@ -105,7 +131,7 @@ class InspectionApiReader(DataSourceReader):
 
 
 class InspectionApiSource(DataSource):
-    """Options: url or path, limit, page_size, retries, order, app_token, backoff_seconds."""
+    """Options: url or path, limit, page_size, retries, order, app_token, username, password, backoff_seconds."""
 
     @classmethod
     def name(cls) -> str:

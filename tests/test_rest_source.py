@@ -1,3 +1,4 @@
+import io
 import json
 
 import pytest
@@ -77,3 +78,30 @@ def test_retry_three_times_then_succeed():
     with pytest.raises(OSError):
         rest.with_retries(broken, retries=3, backoff=0)
     assert len(calls) == 4
+
+
+def test_reads_to_the_end_without_a_limit(spark, tmp_path):
+    rest.register(spark)
+    _write_pages(tmp_path / "pages", _records(25), 10)
+    df = spark.read.format("inspection_api").option("path", str(tmp_path / "pages")).option("page_size", "10").load()
+    assert df.count() == 25
+
+
+def test_http_requests_log_in_and_warn_at_the_limit(monkeypatch):
+    sent = []
+
+    def answer(request, timeout):
+        sent.append(request)
+        counting = "count" in request.full_url
+        return io.BytesIO(json.dumps([{"n": "2500000"}] if counting else _records(2)).encode())
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", answer)
+    # The login is made up for the test.
+    options = {"url": "http://api.invalid/r", "app_token": "t", "username": "ann", "password": "pw", "page_size": "1000000"}
+    reader = rest.InspectionApiReader(options)
+    pages = reader.partitions()
+    assert [p.size for p in pages] == [1_000_000, 1_000_000, 500_000]
+    assert [position for position, _ in reader.read(pages[1])] == [1_000_000, 1_000_001]
+    assert all(r.get_header("Authorization") == "Basic YW5uOnB3" and r.get_header("X-app-token") == "t" for r in sent)
+    with pytest.warns(UserWarning, match="leaves out 2499990 of 2500000"):
+        assert len(rest.InspectionApiReader({**options, "limit": "10"}).partitions()) == 1
