@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inspectlake.llm import byte_network, decontaminate, packing, secret_scan, similar_texts
-from inspectlake.llm.jobs import read_table, word_counts
+from inspectlake.llm import byte_network, decontaminate, packing, secret_scan, similar_texts, token_files
+from inspectlake.llm.jobs import read_table, tokenizer_path
 from inspectlake.workspace import run_dir
 
 
@@ -39,7 +39,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every document a place in a padded batch."""
-    return packing.pack(word_counts(docs))
+    return packing.pack(token_files.token_counts(docs, tokenizer_path()))
 
 
 STAGES = [

@@ -32,21 +32,19 @@ def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.digest_spans(secret_scan.scan(documents, secret_scan.train_on(documents)))
 
 
-def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all documents as token ids, then read the files back."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_files.tokenize_to_files(read_table(spark, data_dir, "documents"), tokenizer)
+def tokenizer_path() -> str:
+    """The tokenizer that all token ids and token counts come from."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens): words of each document and one end mark."""
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return documents.select("doc_id", (words + 1).cast("long").alias("n_tokens"))
+def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token ids, then read the files back."""
+    return token_files.tokenize_to_files(read_table(spark, data_dir, "documents"), tokenizer_path())
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch and slot for every document, padded to optimal length buckets."""
-    return packing.pack(word_counts(read_table(spark, data_dir, "documents")))
+    return packing.pack(token_files.token_counts(read_table(spark, data_dir, "documents"), tokenizer_path()))
 
 
 def conversations_job(spark: SparkSession, data_dir: str) -> DataFrame:

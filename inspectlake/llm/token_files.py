@@ -259,6 +259,25 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     return stored(ordered.mapInArrow(write, MANIFEST))
 
 
+def token_counts(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
+    """(doc_id, n_tokens) for every row of ``docs`` (doc_id, text): ids of the whole text and one end mark.
+
+    The counts are stored, so that readers who go over them twice do not encode the texts again.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_DOCS):
+                some = batch.slice(start, BATCH_DOCS)
+                encoder = encoder or WordEncoder(tokenizer)
+                _, ends = encoder.encode(some, end_id)
+                sizes = pa.array(np.diff(ends, prepend=0), pa.int64())
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), sizes], names=["doc_id", "n_tokens"])
+
+    return stored(docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long"))
+
+
 def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document, read back from ``files``.
 
