@@ -1,9 +1,9 @@
 """Find credentials in text by pattern and by how random a string looks.
 
 Three patterns find assigned secrets, access keys and hex strings. Any other
-long unbroken string is scored by two character Markov models, one of random
-strings and one of ordinary identifiers: the log-likelihood ratio per character
-says which of them more likely wrote it.
+long unbroken string is scored by the log-likelihood ratio per character of two
+explanations: characters drawn evenly from the smallest key alphabet that holds
+them all, or a character Markov model of the corpus's own words.
 """
 
 from __future__ import annotations
@@ -28,50 +28,77 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _CODE = np.full(256, len(ALPHABET))
 _CODE[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(len(ALPHABET))
 
-#: Training takes identifiers from one document in this many, and at most this many documents.
-SAMPLE_ONE_IN = 32
+#: Alphabets that keys are written in: base64, its form for addresses, base36, base32 and hex; the last holds any string.
+KEY_ALPHABETS = [
+    frozenset(letters)
+    for letters in (
+        ALPHABET[:64] + "=",
+        ALPHABET[:62] + "_=-",
+        ALPHABET[26:62],
+        ALPHABET[:26] + ALPHABET[52:62],
+        ALPHABET[26:52] + "234567",
+        ALPHABET[:26] + "234567",
+        "0123456789ABCDEF",
+        ALPHABET,
+    )
+]
+
+#: Ordinary words come from about this many documents, whatever the size of the corpus, and from the start of each.
 SAMPLE_ROWS = 2_000
-#: Mean log-likelihood ratio per character from which a string counts as random.
-THRESHOLD = 1.7
+SAMPLE_CHARS = 4_000
+#: Words of the corpus, shorter than any candidate.
+ORDINARY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{3,19}(?![A-Za-z0-9+/_=-])")
+#: Shares of probability kept for pairs and characters that the words do not hold. As shares, they do not depend on the number of words.
+UNSEEN = 0.1
+#: Every word also counts this much in capitals, so that headings and constants look ordinary.
+CAPITALS = 0.1
+#: Score from which a string counts as random. With words of 31 to 2,000 documents, 99% of random keys of
+#: every alphabet score above 1.1, and 99% of identifiers, constants, paths and compounds below 0.3.
+THRESHOLD = 0.75
 
 
 class RandomnessModel:
-    """Log-likelihood ratio of two first-order character Markov models."""
+    """Log-likelihood ratio of evenly drawn characters and a first-order character Markov model."""
 
-    def __init__(self, ratios: np.ndarray):
-        self.ratios = ratios
+    def __init__(self, logs: np.ndarray):
+        self.logs = logs
 
     @classmethod
-    def train(cls, samples: Iterable[tuple[str, int]]) -> RandomnessModel:
-        """``samples`` are (string, label): 1 random, 0 ordinary. Without samples every score is 0."""
-        size = len(ALPHABET) + 1
-        counts = np.full((2, size, size), 0.5)
-        for text, label in samples:
-            codes = _CODE[np.frombuffer(text.encode(), np.uint8)]
-            np.add.at(counts[label], (codes[:-1], codes[1:]), 1)
-        logs = np.log(counts / counts.sum(axis=2, keepdims=True))
-        return cls(logs[1] - logs[0])
+    def train(cls, words: Iterable[str]) -> RandomnessModel:
+        """Learn the pairs of characters in ordinary ``words``. Without words all pairs are equally likely."""
+        size = len(ALPHABET)
+        text = " ".join(words)
+        pairs = np.zeros((size + 1, size + 1))
+        for version, weight in ((text, 1.0), (text.upper(), CAPITALS)):
+            codes = _CODE[np.frombuffer(version.encode(), np.uint8)]
+            found = np.bincount(codes[:-1] * (size + 1) + codes[1:], minlength=pairs.size)
+            pairs += weight * found.reshape(pairs.shape)
+        single = pairs[:, :size].sum(axis=0)
+        single = (1 - UNSEEN) * single / single.sum() + UNSEEN / size if single.any() else np.full(size, 1 / size)
+        pairs = pairs[:size, :size]  # without the spaces between words
+        after = pairs.sum(axis=1, keepdims=True)
+        seen = (1 - UNSEEN) * pairs / np.where(after > 0, after, 1) + UNSEEN * single
+        return cls(np.log(np.where(after > 0, seen, single)))
 
     def score(self, text: str) -> float:
-        """Mean log-likelihood ratio per character pair; above 0 looks random."""
-        codes = _CODE[np.frombuffer(text.encode(), np.uint8)]
-        return float(self.ratios[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
+        """Mean log-likelihood ratio per pair of ``ALPHABET`` characters; above 0 looks random.
 
-
-def random_strings(n: int, seed: int = 7) -> list[str]:
-    """Labelled examples of random strings over the alphabets that keys are written in."""
-    rng = np.random.default_rng(seed)
-    kinds = (ALPHABET[:62], ALPHABET[:64], ALPHABET[26:62], ALPHABET[:26] + ALPHABET[52:62], "0123456789ABCDEF")
-    return ["".join(rng.choice(list(kinds[i % len(kinds)]), int(rng.integers(20, 64)))) for i in range(n)]
+        A string without letters scores 0: it is a number, a date or a drawn line.
+        """
+        codes = _CODE[np.frombuffer(text.encode(), np.uint8)]
+        if len(codes) < 2 or codes.min() >= 52:
+            return 0.0
+        used = set(text)
+        evenly = -np.log(min(len(letters) for letters in KEY_ALPHABETS if used <= letters))
+        return float(evenly - self.logs[codes[:-1], codes[1:]].mean())
 
 
 def train_on(docs: DataFrame) -> RandomnessModel:
-    """A model whose ordinary identifiers are the words of a bounded sample of ``docs``."""
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ONE_IN)) == 0)
-    rows = some.select("text").limit(SAMPLE_ROWS).toLocalIterator()
-    ordinary = [w for r in rows for w in re.findall(r"[A-Za-z_-]{3,}", r.text or "")]
-    samples = [(w, 0) for w in ordinary] + [(s, 1) for s in random_strings(4_000)]
-    return RandomnessModel.train(samples)
+    """A model whose ordinary words come from a sample of ``docs`` of fixed size."""
+    one_in = max(1, docs.count() // SAMPLE_ROWS)
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    rows = some.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_ROWS).toLocalIterator()
+    return RandomnessModel.train(w for r in rows for w in ORDINARY.findall(r.text or ""))
 
 
 def find_secrets(text: str | None, model: RandomnessModel | None = None) -> list[tuple[int, str, int]]:
