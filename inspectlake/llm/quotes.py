@@ -1,11 +1,13 @@
 """Build conversations in reply order from messages that quote each other.
 
 Replies often repeat what they answer, line by line after one ``>`` per level.
-Every run of lines at one level is a quoted passage. Its normalised text is
-hashed and looked up among the earlier messages of the conversation: their whole
-own text, their paragraphs and their lines. The newest message that holds the
-passage at the lowest level is the one being answered. Quotes are then dropped,
-and the messages of one exchange stand together, each after the one it answers.
+Every run of lines at one level is a quoted passage. It and each of its lines are
+normalised, hashed and looked up among the earlier messages of the conversation:
+their whole own text, their paragraphs and their lines. Of the lowest level that
+is found at all, the newest message that holds the most lines is the one being
+answered; a passage held whole counts for all its lines, however they were broken.
+Quotes are then dropped, and the messages of one exchange stand together, each
+after the one it answers.
 """
 
 from __future__ import annotations
@@ -34,8 +36,11 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, QUOTED_LINE, ""), r"^\s+|\s+\z", "")
 
 
-def quoted_passages(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, message, level, passage): one row per run of lines quoted at one level."""
+def quoted_parts(messages: DataFrame) -> DataFrame:
+    """(conv_id, turn, message, level, hash, lines): the passages quoted at one level, and each of their lines.
+
+    ``lines`` has the hashes of the lines that a part consists of.
+    """
     quoting = messages.where(F.col("text").rlike(r"(?m)^[ \t]*>"))
     lines = quoting.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     marks = F.regexp_extract("raw", QUOTE_MARKS, 0)
@@ -49,7 +54,7 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
     by_message = lines.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("line", "level", "said"))).alias("lines"))
     runs = F.aggregate(
         "lines",
-        F.lit([]).cast("array<struct<level: int, said: string>>"),
+        F.lit([]).cast("array<struct<level: int, said: array<string>>>"),
         lambda done, line: F.when(
             (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1)).level == line.level),
             F.concat(
@@ -57,21 +62,42 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
                 F.array(
                     F.struct(
                         line.level.alias("level"),
-                        F.concat_ws(" ", F.try_element_at(done, F.lit(-1)).said, line.said).alias("said"),
+                        F.concat(F.try_element_at(done, F.lit(-1)).said, F.array(line.said)).alias("said"),
                     )
                 ),
             ),
-        ).otherwise(F.concat(done, F.array(F.struct(line.level.alias("level"), line.said.alias("said"))))),
+        ).otherwise(F.concat(done, F.array(F.struct(line.level.alias("level"), F.array(line.said).alias("said"))))),
+    )
+    passages = by_message.select(*KEY, F.explode(runs).alias("run")).select(
+        *KEY,
+        F.col("run.level").alias("level"),
+        _normal(F.concat_ws(" ", "run.said")).alias("passage"),
+        F.filter(F.transform("run.said", _normal), lambda line: line != "").alias("lines"),
+    )
+    hashed = passages.where("level > 0 AND passage <> ''").select(
+        *KEY,
+        "level",
+        F.sha2("passage", 256).alias("hash"),
+        F.array_distinct(F.transform("lines", lambda line: F.sha2(line, 256))).alias("lines"),
     )
-    return by_message.select(*KEY, F.explode(runs).alias("run")).select(
-        *KEY, F.col("run.level").alias("level"), _normal(F.col("run.said")).alias("passage")
-    ).where("level > 0 AND passage <> ''")
+    whole = F.array(F.struct("hash", "lines"))
+    single = F.transform("lines", lambda line: F.struct(line.alias("hash"), F.array(line).alias("lines")))
+    return hashed.select(*KEY, "level", F.explode(F.array_union(whole, single)).alias("part")).select(
+        *KEY, "level", "part.hash", "part.lines"
+    )
+
+
+def most_lines(held: DataFrame) -> DataFrame:
+    """(conv_id, turn, message, best): per quoting message, the newest of those that hold most of its lines."""
+    lines = held.select(*KEY, "reply_to", "answered", F.explode("lines").alias("line"))
+    counted = lines.groupBy(*KEY, "reply_to", "answered").agg(F.count_distinct("line").alias("n"))
+    return counted.groupBy(*KEY).agg(F.max(F.struct("n", "reply_to", "answered")).alias("best"))
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """(conv_id, turn, message, reply_to, answered): the earlier message that each quoting message answers."""
-    passages = quoted_passages(messages).withColumn("hash", F.sha2("passage", 256)).drop("passage")
-    quoting = passages.select("conv_id").distinct()
+    quoted = quoted_parts(messages)
+    quoting = quoted.select("conv_id").distinct()
     own = own_text(F.col("text"))
     parts = F.array_union(
         F.array(own), F.array_union(F.split(own, r"\n\s*\n"), F.split(own, "\n"))
@@ -80,35 +106,49 @@ def link_replies(messages: DataFrame) -> DataFrame:
         messages.join(quoting, "conv_id", "left_semi")
         .select("conv_id", F.col("turn").alias("reply_to"), F.col("message").alias("answered"), F.explode(parts).alias("part"))
         .select("conv_id", "reply_to", "answered", F.sha2(_normal(F.col("part")), 256).alias("hash"))
-        .groupBy("conv_id", "hash", "reply_to")
-        .agg(F.min("answered").alias("answered"))
+        .distinct()
     )
-    found = newest_before(passages, originals)
-    best = F.max(F.struct(-F.col("level"), "reply_to", "answered")).alias("best")
-    return found.groupBy(*KEY).agg(best).select(*KEY, "best.reply_to", "best.answered")
-
-
-def newest_before(passages: DataFrame, originals: DataFrame) -> DataFrame:
-    """``passages`` with the newest original of the same hash before their turn; those without one go.
+    one_a_turn = originals.groupBy("conv_id", "hash", "reply_to").agg(F.min("answered").alias("answered"))
+    found = newest_before(quoted, one_a_turn)
+    lowest = F.min("level").over(Window.partitionBy(*KEY))
+    found = stored(found.withColumn("_lowest", lowest).where("level = _lowest").drop("level", "_lowest"))
+    if found.isEmpty():
+        return found.select(*KEY, "reply_to", "answered")
+
+    # The newest holder of some line that holds all the others too is the answer: a newer message lacks that line.
+    asked = found.select(*KEY, "hash", "lines").distinct()
+    holders = found.select(*KEY, "reply_to", "answered").distinct()
+    likely = asked.join(holders, KEY).join(originals, ["conv_id", "hash", "reply_to", "answered"], "left_semi")
+    wanted = asked.select(*KEY, F.explode("lines").alias("line")).groupBy(*KEY)
+    best = stored(most_lines(likely).join(wanted.agg(F.count_distinct("line").alias("wanted")), KEY))
+    # Only where no holder has all lines are the lines paired with every earlier message that has them.
+    mixed = asked.join(best.where("best.n < wanted"), KEY, "left_semi")
+    paired = mixed.join(originals, ["conv_id", "hash"]).where("reply_to < turn")
+    either = best.drop("wanted").unionByName(most_lines(paired)).groupBy(*KEY).agg(F.max("best").alias("best"))
+    return either.select(*KEY, "best.reply_to", "best.answered")
+
+
+def newest_before(quoted: DataFrame, originals: DataFrame) -> DataFrame:
+    """``quoted`` parts with the newest original of the same hash before their turn; those without one go.
 
     A phrase may be said and quoted any number of times in one conversation, so
-    rows are never paired: turns are cut into blocks, each passage looks back
+    rows are never paired: turns are cut into blocks, each part looks back
     within its block, and the newest original of all earlier blocks is carried in.
     """
     original = F.struct("reply_to", "answered")
     events = originals.select("conv_id", "hash", F.col("reply_to").alias("turn"), original.alias("original")).unionByName(
-        passages, allowMissingColumns=True
+        quoted, allowMissingColumns=True
     )
     events = events.withColumn("_block", F.shiftright("turn", BLOCK_BITS))
     block = ["conv_id", "hash", "_block"]
-    # Ranges by value leave out originals of the passage's own turn.
+    # Ranges by value leave out originals of the quoting turn.
     within = Window.partitionBy(*block).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("conv_id", "hash").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = events.groupBy(*block).agg(F.max("original").alias("_last"))
     carried = carried.withColumn("_last", F.max("_last").over(earlier))
     seen = events.withColumn("_seen", F.max("original").over(within)).where("message IS NOT NULL")
     found = seen.join(carried, block).withColumn("_found", F.coalesce("_seen", "_last")).where("_found IS NOT NULL")
-    return found.select(*KEY, "level", "_found.reply_to", "_found.answered")
+    return found.select(*KEY, "level", "hash", "lines", "_found.reply_to", "_found.answered")
 
 
 def with_first_message(messages: DataFrame, links: DataFrame) -> DataFrame:

@@ -87,6 +87,29 @@ def test_quotes_of_a_phrase_said_often(spark, monkeypatch):
     }
 
 
+def test_quotes_of_some_lines(spark):
+    """An excerpt answers the newest message with most of its lines, not one that shares a single line or a deeper quote."""
+    # These chat turns are made up for the test.
+    said = [
+        ("a1\na2\na3\na4", None),
+        ("p1\n\np2\n\np3", None),
+        ("> a2\n> a3\nyes", 0),
+        ("> p1\n>\n> P2\nno", 1),
+        ("a3\nother", None),
+        ("> a2\n> a3\n> changed\nb1\nb2\nb3", 0),
+        ("a2\nmore", None),
+        ("> a2\n> a3\nfound though each line was said again", 0),
+        ("> > a2\n> b1\n> b2\nfine", 5),
+        ("> p1 p2\n> p3\nnot as it was written", 1),
+        ("one long line", None),
+        ("> one long\n> line\nbroken anew", 10),
+    ]
+    rows = [(1, turn, "user", text) for turn, (text, _) in enumerate(said)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    (row,) = quotes.build_conversations(chats).collect()
+    assert {m.turn: m.reply_to for m in row.messages} == {turn: to for turn, (_, to) in enumerate(said)}
+
+
 def test_long_chain_of_replies_stays_together(spark):
     # These chat turns are made up for the test.
     rows = [(1, turn, "user", f"> say {turn - 2}\nsay {turn}") for turn in range(30)]
