@@ -171,7 +171,7 @@ def with_first_message(messages: DataFrame, links: DataFrame) -> DataFrame:
 def build_conversations(chats: DataFrame, per_row: int = MESSAGES_PER_ROW) -> DataFrame:
     """Conversations without quotes, in reply order.
 
-    ``chats`` needs conv_id, turn, role and text; other columns are ignored.
+    ``chats`` needs conv_id (never null), turn, role and text; other columns are ignored.
     Returns conv_id, part and messages, an array of (role, content, turn,
     reply_to). Conversations over ``per_row`` messages continue in further
     parts. Exact repeats of a row count once; null texts are empty, null roles
