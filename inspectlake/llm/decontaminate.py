@@ -139,22 +139,26 @@ def _match_segment(row: dict, block: dict, slop: int) -> list[tuple]:
         n = list_ends[first] - list_starts[first]
         which = np.repeat(np.arange(len(alive)), n)
         rank = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-        begin = positions[list_starts[first][which] + rank] - order[which, 0]
-        exact = np.ones(len(begin), bool)
+        anchor = positions[list_starts[first][which] + rank]
+        docs = np.searchsorted(doc_starts, anchor, "right") - 1
+        # The rarest word may itself be out of its place, so each start that it allows is tried.
+        shift = np.tile(np.arange(-slop, slop + 1), len(which))
+        which, anchor, docs = (np.repeat(x, 2 * slop + 1) for x in (which, anchor, docs))
+        begin, exact = anchor - order[which, 0] + shift, shift == 0
         for step in range(1, size):
             offset = order[which, step]
             wanted = begin + offset
             low = found[alive[which], offset] * span
-            at = np.searchsorted(keys, low + np.maximum(wanted - slop, 0))
+            start, end = doc_starts[docs], doc_starts[docs + 1] - 1
+            at = np.searchsorted(keys, low + np.maximum(wanted - slop, start))
             hit = np.minimum(at, len(keys) - 1)
-            keep = (at < len(keys)) & (keys[hit] <= low + np.minimum(wanted + slop, span - 1)) & (begin >= 0)
+            keep = (at < len(keys)) & (keys[hit] <= low + np.minimum(wanted + slop, end - 1))
             if slop:
                 there = np.searchsorted(keys, low + np.maximum(wanted, 0))
-                exact &= keys[np.minimum(there, len(keys) - 1)] == low + wanted
-            which, begin, exact = which[keep], begin[keep], exact[keep]
+                exact &= (keys[np.minimum(there, len(keys) - 1)] == low + wanted) & (start <= wanted) & (wanted < end)
+            which, docs, begin, exact = which[keep], docs[keep], begin[keep], exact[keep]
             if not len(which):
                 break
-        docs = np.searchsorted(doc_starts, np.maximum(begin, 0), "right") - 1
         np.add.at(covered, begin[exact], 1)
         np.add.at(covered, begin[exact] + size, -1)
         for doc, w, is_exact in zip(docs.tolist(), alive[which].tolist(), exact.tolist(), strict=True):
