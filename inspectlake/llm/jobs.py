@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectlake.llm import byte_network, cascade, decontaminate, packing, quotes, secret_scan, similar_texts, suffixes, token_files, warc
+from inspectlake.llm import byte_network, byte_pairs, cascade, decontaminate, packing, quotes, secret_scan, similar_texts, suffixes, token_files, warc
 from inspectlake.workspace import run_dir
 
 
@@ -83,3 +83,15 @@ def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the document back from them, as digests."""
+    vocabulary = byte_pairs.Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = F.col("ids")
+    return byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
