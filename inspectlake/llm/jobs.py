@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectlake.llm import byte_network, byte_pairs, cascade, decontaminate, packing, quotes, secret_scan, similar_texts, suffixes, token_files, warc
+from inspectlake.llm import byte_network, byte_pairs, cascade, decontaminate, packing, periodic_runs, quotes, secret_scan, similar_texts, suffixes, token_files, warc
 from inspectlake.workspace import run_dir
 
 
@@ -95,3 +95,22 @@ def byte_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(byte_pairs.packed(ids, vocabulary), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """Every document's longest run of repeating words, and digests of all runs and of the text without them."""
+    runs = F.col("runs")
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.collapse(documents).withColumn("longest", longest)
+    start, length, period = -F.col("longest.col2"), F.col("longest.length"), -F.col("longest.col3")
+    return found.select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )

@@ -73,6 +73,14 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def sequence_hashes(values: np.ndarray) -> np.ndarray:
+    """``prefix_hashes`` of a sequence of 64-bit values in place of bytes."""
+    powers, _ = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    return sums
+
+
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte ranges [start, end); equal bytes give equal hashes."""
     _, inverses = _power_tables(len(sums))
