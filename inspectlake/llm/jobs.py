@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectlake.llm import byte_network, byte_pairs, cascade, decontaminate, packing, periodic_runs, quotes, secret_scan, similar_texts, suffixes, token_files, warc
+from inspectlake.llm import (
+    byte_network,
+    byte_pairs,
+    cascade,
+    decontaminate,
+    packing,
+    periodic_runs,
+    quotes,
+    ranked_search,
+    secret_scan,
+    similar_texts,
+    suffixes,
+    token_files,
+    warc,
+)
 from inspectlake.workspace import run_dir
 
 
@@ -97,6 +111,11 @@ def byte_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ranked_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def describe_runs(documents: DataFrame) -> DataFrame:
     """Every document's longest run of repeating words, and digests of all runs and of the text without them."""
     runs = F.col("runs")

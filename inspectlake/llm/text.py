@@ -87,9 +87,11 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, first word of each text and the total) of space-separated words; none crosses texts."""
-    inside = ~IS_SPACE[data]
+def words(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, first word of each text and the total) of separated words; none crosses texts."""
+    inside = ~separators[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[offsets] = True
