@@ -16,6 +16,7 @@ blocks of ``BLOCK_BYTES`` of text; each task holds one block at a time.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,8 @@ WORD_BYTES = bytes(
 SEGMENT_WORDS = 500_000
 BLOCK_BYTES = 16 << 20
 
-INDEX_SCHEMA = "doc_ids binary, doc_starts binary, terms binary, list_ends binary, positions binary"
-MATCH_SCHEMA = "doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
+INDEX_SCHEMA = "doc_ids binary, digests binary, doc_starts binary, terms binary, list_ends binary, positions binary"
+MATCH_SCHEMA = "doc_id long, digest long, n_words long, hits array<int>, items array<string>, near_items array<string>"
 
 
 def split_words(text: str | bytes | None) -> list[bytes]:
@@ -64,18 +65,19 @@ class Benchmark:
 def build_index(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     """Index segments (``INDEX_SCHEMA``) of ``docs`` (doc_id, text) for the words in ``vocabulary``."""
 
-    def segment(ids: list[int], counts: list[int], terms: list[np.ndarray]) -> pa.RecordBatch:
+    def segment(ids: list[int], digests: list[bytes], counts: list[int], terms: list[np.ndarray]) -> pa.RecordBatch:
         found = np.concatenate(terms)
         places = np.flatnonzero(found >= 0)
         order = places[np.argsort(found[places], kind="stable")]
         used, sizes = np.unique(found[places], return_counts=True)
         starts = np.concatenate([[0], np.cumsum(counts)])
-        columns = [np.array(ids, np.int64), starts, used, np.cumsum(sizes), order.astype(np.int32)]
+        columns = [np.array(ids, np.int64), np.frombuffer(b"".join(digests), np.int64), starts, used, np.cumsum(sizes), order.astype(np.int32)]
         names = [c.split()[0] for c in INDEX_SCHEMA.split(", ")]
         return pa.RecordBatch.from_arrays([pa.array([c.tobytes()]) for c in columns], names=names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
+        digests: list[bytes] = []
         counts: list[int] = []
         terms: list[np.ndarray] = []
         size = 0
@@ -83,18 +85,20 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
             for doc_id, text in zip(
                 batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()), strict=True
             ):
-                found = split_words(text.as_py())
+                raw = text.as_py()
+                found = split_words(raw)
                 ids.append(doc_id)
+                digests.append(hashlib.blake2b(raw or b"", digest_size=8).digest())
                 counts.append(len(found) + 1)  # the gap keeps windows from crossing documents
                 lookup = vocabulary.get
                 terms.append(np.fromiter((lookup(w, -1) for w in found), np.int64, len(found)))
                 terms.append(np.array([-1]))
                 size += len(found) + 1
                 if size >= SEGMENT_WORDS:
-                    yield segment(ids, counts, terms)
-                    ids, counts, terms, size = [], [], [], 0
+                    yield segment(ids, digests, counts, terms)
+                    ids, digests, counts, terms, size = [], [], [], [], 0
         if ids:
-            yield segment(ids, counts, terms)
+            yield segment(ids, digests, counts, terms)
 
     return docs.select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA)
 
@@ -167,11 +171,12 @@ def _match_segment(row: dict, block: dict, slop: int) -> list[tuple]:
                 exact_items.setdefault(doc, set()).update(block["items"][size][w])
     hit = np.cumsum(covered)[:-1] > 0
     out = []
+    digests = np.frombuffer(row["digests"], np.int64).tolist()
     for doc, doc_id in enumerate(doc_ids.tolist()):
         lo, hi = int(doc_starts[doc]), int(doc_starts[doc + 1])
         places = np.flatnonzero(hit[lo : hi - 1]).tolist() if doc in exact_items else []
         names = [sorted({block["names"][i] for i in found.get(doc, ())}) for found in (exact_items, near_items)]
-        out.append((doc_id, hi - lo - 1, places, *names))
+        out.append((doc_id, digests[doc], hi - lo - 1, places, *names))
     return out
 
 
@@ -202,7 +207,7 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, slo
 
         def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             names = [c.split()[0] for c in MATCH_SCHEMA.split(", ")]
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.string())]
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.string())]
             for batch in batches:
                 for i in range(batch.num_rows):
                     rows = _match_segment(batch.slice(i, 1).to_pylist()[0], shared.value, slop)
@@ -213,7 +218,7 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, slo
 
         part = index.mapInArrow(match, MATCH_SCHEMA)
         found = part if found is None else _merge(found, part)
-    return found
+    return found.drop("digest")
 
 
 def _blocks(benchmark: DataFrame, window: int) -> Iterator[Benchmark]:
@@ -230,9 +235,11 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[Benchmark]:
 
 
 def _merge(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Unite what two benchmark blocks found; doc_id must then be unique."""
+    """Unite what two benchmark blocks found in each row; rows of equal id and text found the same."""
     both = {c: F.array_union(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c) for c in ("hits", "items", "near_items")}
-    return one.alias("a").join(other.alias("b"), "doc_id").select("doc_id", F.col("a.n_words"), *both.values())
+    same_row = F.col("a.doc_id").eqNullSafe(F.col("b.doc_id")) & (F.col("a.digest") == F.col("b.digest"))
+    joined = one.alias("a").join(other.dropDuplicates(["doc_id", "digest"]).alias("b"), same_row)
+    return joined.select("a.doc_id", "a.digest", "a.n_words", *both.values())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:

@@ -2,12 +2,14 @@
 
 Three patterns find assigned secrets, access keys and hex strings. Any other
 long unbroken string is scored by the log-likelihood ratio per character of two
-explanations: characters drawn evenly from the smallest key alphabet that holds
-them all, or a character Markov model of the corpus's own words.
+character Markov models, one of random strings and one of ordinary identifiers.
+Both learn from labelled samples: keys drawn from the usual key alphabets, and the
+corpus's own words.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
 
@@ -43,42 +45,60 @@ KEY_ALPHABETS = [
     )
 ]
 
-#: Ordinary words come from about this many documents, whatever the size of the corpus, and from the start of each.
+#: Ordinary words come from this many documents, whatever the size of the corpus, and at most so many from each.
 SAMPLE_ROWS = 2_000
-SAMPLE_CHARS = 4_000
+SAMPLE_WORDS = 1_000
+#: Keys drawn for each alphabet as examples of random strings.
+SAMPLE_KEYS = 2_000
 #: Words of the corpus, shorter than any candidate.
 ORDINARY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{3,19}(?![A-Za-z0-9+/_=-])")
 #: Shares of probability kept for pairs and characters that the words do not hold. As shares, they do not depend on the number of words.
 UNSEEN = 0.1
 #: Every word also counts this much in capitals, so that headings and constants look ordinary.
 CAPITALS = 0.1
-#: Score from which a string counts as random. With words of 31 to 2,000 documents, 99% of random keys of
-#: every alphabet score above 1.1, and 99% of identifiers, constants, paths and compounds below 0.3.
+#: Score from which a string counts as random. With words of 30 to 2,000 documents, 97% of random keys of
+#: every alphabet score above 0.95, and 99% of identifiers, constants, paths and compounds below 0.
 THRESHOLD = 0.75
 
 
+def random_keys() -> list[str]:
+    """The sample labelled random: keys drawn evenly from each key alphabet, always the same ones."""
+    rng = random.Random(1)
+    letters = [sorted(alphabet) for alphabet in KEY_ALPHABETS[:-1]]
+    return ["".join(rng.choices(some, k=32)) for some in letters for _ in range(SAMPLE_KEYS)]
+
+
+def transitions(weighted: Iterable[tuple[str, float]]) -> np.ndarray:
+    """Log-probability of each character after each other, from texts of words and how much each text counts.
+
+    Without words all pairs are equally likely.
+    """
+    size = len(ALPHABET)
+    pairs = np.zeros((size + 1, size + 1))
+    for text, weight in weighted:
+        codes = _CODE[np.frombuffer(text.encode(), np.uint8)]
+        found = np.bincount(codes[:-1] * (size + 1) + codes[1:], minlength=pairs.size)
+        pairs += weight * found.reshape(pairs.shape)
+    single = pairs[:, :size].sum(axis=0)
+    single = (1 - UNSEEN) * single / single.sum() + UNSEEN / size if single.any() else np.full(size, 1 / size)
+    pairs = pairs[:size, :size]  # without the spaces between words
+    after = pairs.sum(axis=1, keepdims=True)
+    seen = (1 - UNSEEN) * pairs / np.where(after > 0, after, 1) + UNSEEN * single
+    return np.log(np.where(after > 0, seen, single))
+
+
 class RandomnessModel:
-    """Log-likelihood ratio of evenly drawn characters and a first-order character Markov model."""
+    """Log-likelihood ratio of two first-order character Markov models: random strings and ordinary words."""
 
-    def __init__(self, logs: np.ndarray):
-        self.logs = logs
+    def __init__(self, ratios: np.ndarray):
+        self.ratios = ratios
 
     @classmethod
-    def train(cls, words: Iterable[str]) -> RandomnessModel:
-        """Learn the pairs of characters in ordinary ``words``. Without words all pairs are equally likely."""
-        size = len(ALPHABET)
+    def train(cls, words: Iterable[str], keys: Iterable[str] | None = None) -> RandomnessModel:
+        """Learn from ordinary ``words`` and random ``keys`` (default ``random_keys``)."""
         text = " ".join(words)
-        pairs = np.zeros((size + 1, size + 1))
-        for version, weight in ((text, 1.0), (text.upper(), CAPITALS)):
-            codes = _CODE[np.frombuffer(version.encode(), np.uint8)]
-            found = np.bincount(codes[:-1] * (size + 1) + codes[1:], minlength=pairs.size)
-            pairs += weight * found.reshape(pairs.shape)
-        single = pairs[:, :size].sum(axis=0)
-        single = (1 - UNSEEN) * single / single.sum() + UNSEEN / size if single.any() else np.full(size, 1 / size)
-        pairs = pairs[:size, :size]  # without the spaces between words
-        after = pairs.sum(axis=1, keepdims=True)
-        seen = (1 - UNSEEN) * pairs / np.where(after > 0, after, 1) + UNSEEN * single
-        return cls(np.log(np.where(after > 0, seen, single)))
+        ordinary = transitions([(text, 1.0), (text.upper(), CAPITALS)])
+        return cls(transitions([(" ".join(random_keys() if keys is None else keys), 1.0)]) - ordinary)
 
     def score(self, text: str) -> float:
         """Mean log-likelihood ratio per pair of ``ALPHABET`` characters; above 0 looks random.
@@ -88,17 +108,29 @@ class RandomnessModel:
         codes = _CODE[np.frombuffer(text.encode(), np.uint8)]
         if len(codes) < 2 or codes.min() >= 52:
             return 0.0
-        used = set(text)
-        evenly = -np.log(min(len(letters) for letters in KEY_ALPHABETS if used <= letters))
-        return float(evenly - self.logs[codes[:-1], codes[1:]].mean())
+        return float(self.ratios[codes[:-1], codes[1:]].mean())
+
+
+def ordinary_words(docs: DataFrame) -> Iterator[str]:
+    """The sample labelled ordinary: words spread over the whole texts of ``SAMPLE_ROWS`` documents, chosen by hash."""
+    order = F.xxhash64("doc_id")
+    last = docs.select(order.alias("hash")).orderBy("hash").limit(SAMPLE_ROWS).agg(F.max("hash")).first()[0]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text"):
+                found = ORDINARY.findall(text.as_py() or "")
+                some = found[:: max(1, -(-len(found) // SAMPLE_WORDS))]
+                yield pa.RecordBatch.from_arrays([pa.array([" ".join(some)])], names=["words"])
+
+    chosen = docs.where(order <= F.lit(last)).select("text") if last is not None else docs.select("text").limit(0)
+    for row in chosen.mapInArrow(pick, "words string").toLocalIterator():
+        yield from row.words.split()
 
 
 def train_on(docs: DataFrame) -> RandomnessModel:
     """A model whose ordinary words come from a sample of ``docs`` of fixed size."""
-    one_in = max(1, docs.count() // SAMPLE_ROWS)
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    rows = some.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_ROWS).toLocalIterator()
-    return RandomnessModel.train(w for r in rows for w in ORDINARY.findall(r.text or ""))
+    return RandomnessModel.train(ordinary_words(docs))
 
 
 def find_secrets(text: str | None, model: RandomnessModel | None = None) -> list[tuple[int, str, int]]:

@@ -109,7 +109,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     hashes = range_hashes(prefix_hashes(lowered), starts, ends)
     n = len(hashes)
     rolled = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         part = hashes[k:] * np.uint64(2 * k + 3)
         rolled[: n - k] = mix(rolled[: n - k] + part)
     out = []
