@@ -132,7 +132,7 @@ def dropped_inspections(citations: DataFrame, window_days: int = WINDOW_DAYS) ->
     return gone.join(newest_day, ["_next", "camis"], "left").select(
         *INSPECTION_KEY,
         F.col("record_date").alias("last_record_date"),
-        F.coalesce(whole_days("inspection_date", "_latest") <= window_days, F.lit(False)).alias("in_window"),
+        F.coalesce(whole_days("inspection_date", "_latest").between(0, window_days), F.lit(False)).alias("in_window"),
     )
 
 
@@ -250,7 +250,8 @@ WITH held AS (
       AND l.inspection_date = h.inspection_date AND l.inspection_type IS NOT DISTINCT FROM h.inspection_type)
 ), latest AS (SELECT record_date, camis, max(inspection_date) AS latest FROM held GROUP BY 1, 2)
 SELECT g.camis, g.inspection_date, g.inspection_type, g.record_date AS last_record_date,
-       coalesce(date_diff('day', CAST(g.inspection_date AS DATE), CAST(l.latest AS DATE)) <= 1095, false) AS in_window
+       coalesce(date_diff('day', CAST(g.inspection_date AS DATE), CAST(l.latest AS DATE)) BETWEEN 0 AND 1095, false)
+         AS in_window
 FROM gone g LEFT JOIN latest l ON l.record_date = g.next_date AND l.camis = g.camis
 """
 

@@ -231,8 +231,10 @@ def stale_restaurants(citations: DataFrame, days: int = 365) -> DataFrame:
     per_camis = latest.groupBy("camis").agg(
         F.max("inspection_date").alias("last_inspection"), F.max("record_date").alias("_extract")
     )
-    since = whole_days("last_inspection", "_extract")
-    return per_camis.select("camis", "last_inspection", since.alias("days_since")).where(F.col("days_since") > days)
+    old = F.col("last_inspection") < F.col("_extract") - F.make_dt_interval(F.lit(days))
+    return per_camis.where(old).select(
+        "camis", "last_inspection", whole_days("last_inspection", "_extract").alias("days_since")
+    )
 
 
 def restaurant_profile(citations: DataFrame) -> DataFrame:
@@ -532,7 +534,7 @@ SELECT camis, max(inspection_date) AS last_inspection,
        CAST(date_diff('day', CAST(max(inspection_date) AS DATE), CAST(max(record_date) AS DATE)) AS INTEGER)
          AS days_since
 FROM latest GROUP BY camis
-HAVING date_diff('day', CAST(max(inspection_date) AS DATE), CAST(max(record_date) AS DATE)) > 365
+HAVING max(inspection_date) < max(record_date) - INTERVAL 365 DAY
 """
 
 RESTAURANT_PROFILE_SQL = "WITH " + _LATEST + """

@@ -4,7 +4,8 @@
 of ``page_size`` records over everything the source holds, in its stable
 order; ``limit`` stops earlier, with a warning that says what is left out. So executors fetch pages in parallel and no record passes through the
 driver. A page that fails is fetched again up to ``retries`` times (three by
-default); a further failure fails the task, and with it the read. Each row is
+default); a further failure fails the task, and with it the read. Where the source
+answers with fewer records than asked for, the page goes on from the last one. Each row is
 one record's position and its JSON text, ready for
 ``inspectlake.sources.records``.
 
@@ -125,9 +126,14 @@ class InspectionApiReader(DataSourceReader):
         if not partition.size:
             return
         fetch = self._fetch_http if "url" in self.options else self._fetch_file
-        records = with_retries(lambda: fetch(partition.offset, partition.size), self.retries, self.backoff)
-        for i, record in enumerate(records[: partition.size]):
-            yield partition.offset + i, record
+        at, end = partition.offset, partition.offset + partition.size
+        while at < end:  # a source may answer with fewer records than asked for
+            records = with_retries(lambda: fetch(at, end - at), self.retries, self.backoff)[: end - at]
+            if not records:
+                raise RuntimeError(f"the source has no record at position {at}, but announced {end} or more")
+            for record in records:
+                yield at, record
+                at += 1
 
 
 class InspectionApiSource(DataSource):

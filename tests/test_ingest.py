@@ -83,6 +83,15 @@ def test_strict_parsing(spark):
     assert reasons == {(2, "score", "unparsable"), *[(i, None, "not_json") for i in (0, 1, 3, 5)]}
 
 
+def test_only_one_whole_object_is_a_record(spark):
+    # Made-up records for the test: texts that hold an object and more, or a value that JSON lacks.
+    bad = ['{"camis":"1"},"x":2', '{"camis":"1"},"record":{"camis":"2"}', '{"camis":"1"},"end":0}', '{"camis":"1","score":NaN}', "1", ""]
+    raw = _raw(spark, [*bad, ' {"camis":"1","end":3,"record":{"end":0}} '])
+    typed = {r.record_position: r.camis for r in typed_records(unique_records(raw)).collect()}
+    assert typed == {**dict.fromkeys(range(len(bad))), len(bad): "1"}
+    assert {r.reason for r in m.quarantine(unique_records(raw)).collect()} == {"not_json"}
+
+
 def test_runs_without_a_logged_cap_are_not_cut(spark):
     raw = _raw(spark, ['{"camis":"1"}'] * 3)
     runs = spark.createDataFrame([(2, 1)], "run_id long, row_limit long")

@@ -1,5 +1,6 @@
 import io
 import json
+import urllib.parse
 
 import pytest
 
@@ -87,21 +88,41 @@ def test_reads_to_the_end_without_a_limit(spark, tmp_path):
     assert df.count() == 25
 
 
-def test_http_requests_log_in_and_warn_at_the_limit(monkeypatch):
-    sent = []
+def _server(records, most, sent):
+    """A made-up API that answers with at most ``most`` records, whatever is asked for."""
 
     def answer(request, timeout):
         sent.append(request)
-        counting = "count" in request.full_url
-        return io.BytesIO(json.dumps([{"n": "2500000"}] if counting else _records(2)).encode())
+        query = dict(urllib.parse.parse_qsl(urllib.parse.urlparse(request.full_url).query))
+        if "$select" in query:
+            return io.BytesIO(json.dumps([{"n": str(len(records))}]).encode())
+        first = int(query["$offset"])
+        return io.BytesIO(json.dumps(records[first : first + min(most, int(query["$limit"]))]).encode())
+
+    return answer
 
-    monkeypatch.setattr(rest.urllib.request, "urlopen", answer)
+
+def test_http_requests_log_in_and_warn_at_the_limit(monkeypatch):
+    sent = []
+    monkeypatch.setattr(rest.urllib.request, "urlopen", _server(_records(25), 100, sent))
     # The login is made up for the test.
-    options = {"url": "http://api.invalid/r", "app_token": "t", "username": "ann", "password": "pw", "page_size": "1000000"}
+    options = {"url": "http://api.invalid/r", "app_token": "t", "username": "ann", "password": "pw", "page_size": "10"}
     reader = rest.InspectionApiReader(options)
     pages = reader.partitions()
-    assert [p.size for p in pages] == [1_000_000, 1_000_000, 500_000]
-    assert [position for position, _ in reader.read(pages[1])] == [1_000_000, 1_000_001]
+    assert [p.size for p in pages] == [10, 10, 5]
+    assert [position for position, _ in reader.read(pages[1])] == [*range(10, 20)]
     assert all(r.get_header("Authorization") == "Basic YW5uOnB3" and r.get_header("X-app-token") == "t" for r in sent)
-    with pytest.warns(UserWarning, match="leaves out 2499990 of 2500000"):
+    with pytest.warns(UserWarning, match="leaves out 15 of 25"):
         assert len(rest.InspectionApiReader({**options, "limit": "10"}).partitions()) == 1
+
+
+def test_short_answers_lose_no_records(monkeypatch):
+    records = _records(250)
+    monkeypatch.setattr(rest.urllib.request, "urlopen", _server(records, 30, []))
+    reader = rest.InspectionApiReader({"url": "http://api.invalid/r", "page_size": "100", "backoff_seconds": "0"})
+    pages = reader.partitions()
+    read = [(position, json.loads(record)["camis"]) for page in pages for position, record in reader.read(page)]
+    assert read == [(i, r["camis"]) for i, r in enumerate(records)]
+    monkeypatch.setattr(rest.urllib.request, "urlopen", _server(records[:240], 30, []))
+    with pytest.raises(RuntimeError, match="no record at position 240"):
+        list(reader.read(pages[2]))

@@ -1,8 +1,11 @@
+import datetime as dt
 import math
 
 import pytest
 
+from inspectlake.plans import history
 from inspectlake.plans import summaries as m
+from inspectlake.schema import CITATION_COLUMNS, CITATION_SCHEMA
 from tests.compare import assert_matches_sql, duckdb_rows
 
 CASES = [
@@ -59,3 +62,23 @@ def test_percentiles_within_one_percent_of_rank(spark, sf_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def _citation(camis, inspected, extract):
+    return {"camis": camis, "inspection_date": dt.datetime(*inspected), "record_date": dt.datetime(*extract), "score": 1.0}
+
+
+def test_stale_by_the_hour(spark):
+    extract = (2023, 10, 1, 6)
+    rows = [_citation("a", (2022, 10, 1), extract), _citation("b", (2022, 10, 1, 6), extract), _citation("c", (2022, 9, 1), extract)]
+    citations = spark.createDataFrame([tuple(r.get(c) for c in CITATION_COLUMNS) for r in rows], CITATION_SCHEMA)
+    found = {r.camis: r.days_since for r in m.stale_restaurants(citations).collect()}
+    assert found == {"a": 365, "c": 395}
+
+
+def test_inspections_after_the_latest_are_outside_the_window(spark):
+    first, second = (2023, 1, 1, 6), (2023, 6, 1, 6)
+    rows = [_citation("a", day, first) for day in ((2022, 12, 1), (2022, 10, 1), (2019, 1, 1))] + [_citation("a", (2022, 11, 1), second)]
+    citations = spark.createDataFrame([tuple(r.get(c) for c in CITATION_COLUMNS) for r in rows], CITATION_SCHEMA)
+    found = {r.inspection_date.date().isoformat(): r.in_window for r in history.dropped_inspections(citations).collect()}
+    assert found == {"2022-12-01": False, "2022-10-01": True, "2019-01-01": False}
