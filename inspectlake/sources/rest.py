@@ -15,11 +15,16 @@ with an optional app token and an optional ``username`` and ``password``; ``path
 folders ``offset=<offset>/`` that ``DataFrame.write.partitionBy("offset").text``
 produces, on a local or mounted file system, which is how fetched pages are
 replayed and tested.
+
+``inspections_by_date`` is the same source with each record's inspection_date beside
+it. A condition such as ``where(inspection_date > d)`` is sent along with every
+request, so the API returns no other records; positions then count the matching ones.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import json
 import os
 import sys
@@ -30,7 +35,7 @@ import warnings
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, GreaterThan, GreaterThanOrEqual, InputPartition
 
 DEFAULT_PAGE_SIZE = 50_000
 DEFAULT_RETRIES = 3
@@ -150,8 +155,57 @@ class InspectionApiSource(DataSource):
         return InspectionApiReader(dict(self.options))
 
 
+def inspection_date(record: str) -> dt.datetime | None:
+    """The date that a record's JSON text gives, if it can be read."""
+    try:
+        return dt.datetime.fromisoformat(json.loads(record)["inspection_date"])
+    except (ValueError, KeyError, TypeError):
+        return None
+
+
+class InspectionsByDateReader(InspectionApiReader):
+    def __init__(self, options: dict[str, str]):
+        super().__init__(options)
+        self.after: list[tuple[str, dt.datetime]] = []
+
+    def pushFilters(self, filters):
+        """Send lower bounds of the date along; Spark still checks every row."""
+        signs = {GreaterThan: ">", GreaterThanOrEqual: ">="}
+        for condition in filters:
+            if type(condition) in signs and condition.attribute == ("inspection_date",):
+                self.after.append((signs[type(condition)], condition.value.replace(tzinfo=None)))
+            yield condition
+
+    def _get(self, query: dict[str, object]) -> list[dict]:
+        bounds = [f"inspection_date {sign} '{day.isoformat(timespec='milliseconds')}'" for sign, day in self.after]
+        return super()._get({**query, "$where": " AND ".join(bounds)} if bounds else query)
+
+    def _matches(self, day: dt.datetime | None) -> bool:
+        return all(day is not None and (day > least or (sign == ">=" and day == least)) for sign, least in self.after)
+
+    def read(self, partition: PagePartition) -> Iterator[tuple[int, dt.datetime | None, str]]:
+        for place, record in super().read(partition):
+            day = inspection_date(record)
+            if self._matches(day):  # page files hold all records
+                yield place, day, record
+
+
+class InspectionsByDateSource(InspectionApiSource):
+    """Options as for ``inspection_api``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "inspections_by_date"
+
+    def schema(self) -> str:
+        return "record_position bigint, inspection_date timestamp_ntz, record string"
+
+    def reader(self, schema) -> InspectionsByDateReader:
+        return InspectionsByDateReader(dict(self.options))
+
+
 def register(spark) -> None:
-    """Make ``format("inspection_api")`` available in this session.
+    """Make ``format("inspection_api")`` and ``format("inspections_by_date")`` available in this session.
 
     The reader's classes are pickled by value, so Python workers need not
     have this package installed to run it.
@@ -162,3 +216,5 @@ def register(spark) -> None:
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(InspectionApiSource)
+    spark.dataSource.register(InspectionsByDateSource)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")

@@ -1,9 +1,12 @@
+import datetime as dt
 import io
 import json
 import urllib.parse
 
 import pytest
+from pyspark.sql.datasource import GreaterThan, IsNotNull
 
+from inspectlake.plans.catch_up import fetch_new_inspections
 from inspectlake.sources import rest
 from inspectlake.sources.records import typed_records
 
@@ -126,3 +129,25 @@ def test_short_answers_lose_no_records(monkeypatch):
     monkeypatch.setattr(rest.urllib.request, "urlopen", _server(records[:240], 30, []))
     with pytest.raises(RuntimeError, match="no record at position 240"):
         list(reader.read(pages[2]))
+
+
+def test_date_condition_is_sent_to_the_source(monkeypatch):
+    sent = []
+    monkeypatch.setattr(rest.urllib.request, "urlopen", _server(_records(3), 10, sent))
+    reader = rest.InspectionsByDateReader({"url": "http://api.invalid/r"})
+    conditions = [GreaterThan(("inspection_date",), dt.datetime(2023, 1, 9)), IsNotNull(("inspection_date",))]
+    assert list(reader.pushFilters(conditions)) == conditions  # Spark checks them again
+    (page,) = reader.partitions()
+    assert [day for _, day, _ in reader.read(page)] == [dt.datetime(2023, 1, 10)] * 3
+    queries = [urllib.parse.parse_qs(urllib.parse.urlparse(r.full_url).query) for r in sent]
+    assert len(queries) == 2 and all(q["$where"] == ["inspection_date > '2023-01-09T00:00:00.000'"] for q in queries)
+
+
+def test_new_inspections_only(spark, tmp_path):
+    records = _records(12)
+    for i, r in enumerate(records):
+        r["inspection_date"] = f"2023-01-{i + 1:02}T00:00:00.000"
+    del records[11]["inspection_date"]
+    _write_pages(tmp_path / "pages", records, 5)
+    new = fetch_new_inspections(spark, dt.datetime(2023, 1, 8), path=tmp_path / "pages", page_size=5)
+    assert sorted(r.inspection_date.day for r in new.collect()) == [9, 10, 11]
