@@ -144,12 +144,6 @@ def snapshot_ledger(runs: DataFrame) -> DataFrame:
     )
 
 
-def extract_snapshot(raw: DataFrame, runs: DataFrame, run_id: Column | int | None = None) -> DataFrame:
-    """Typed snapshot rows of one run (default the newest), capped at its row limit."""
-    run = newest_run(runs) if run_id is None else F.lit(run_id)
-    return typed_records(capped_records(unique_records(raw, run), row_limit_of(runs, run)))
-
-
 def extract_to_lake(spark: SparkSession, raw: DataFrame, runs: DataFrame, lake: str,
                     run_id: int | None = None) -> DataFrame:
     """Write one run's typed snapshot into the lake and return it read back.
