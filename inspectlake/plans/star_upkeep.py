@@ -32,6 +32,7 @@ from inspectlake.workspace import run_dir
 
 FACT = "fact_inspect_parts"
 LOG = "star_extracts"
+START = "start"
 IDS = ("location_id", "cuisine_id", "violation_id")
 #: Each dimension's table, id, columns in numbering order, and distinct rows of staged citations.
 DIMENSIONS = [
@@ -41,12 +42,17 @@ DIMENSIONS = [
 ]
 
 
-def _same(one: str, two: str, columns: list[str]) -> Column:
+def same_row(one: str, two: str, columns: list[str]) -> Column:
     return reduce(and_, [F.col(f"{one}.{c}").eqNullSafe(F.col(f"{two}.{c}")) for c in columns])
 
 
+def extract_label(record_date: dt.datetime) -> str:
+    """Names the partitions that hold an extract's rows."""
+    return record_date.strftime("%Y%m%dT%H%M%S%f")
+
+
 def _part(added_with: dt.datetime | None) -> Column:
-    return F.lit("start" if added_with is None else added_with.strftime("%Y%m%dT%H%M%S%f")).alias("added_with")
+    return F.lit(START if added_with is None else extract_label(added_with)).alias("added_with")
 
 
 def start_star_schema(warehouse: Warehouse, citations: DataFrame) -> None:
@@ -67,14 +73,19 @@ def _progress(dims: list[DataFrame], extracts: DataFrame) -> DataFrame:
     return dates.select("record_date", *[F.lit(n).cast("bigint").alias(i) for n, (_, i, *_) in zip(greatest, DIMENSIONS, strict=True)])
 
 
-def extend_dimension(warehouse: Warehouse, table: str, id_column: str, columns: list[str], seen: DataFrame) -> DataFrame:
-    """Number the rows of ``seen`` that the stored dimension lacks on from its greatest id."""
+def extend_dimension(
+    warehouse: Warehouse, table: str, id_column: str, columns: list[str], seen: DataFrame, given: int = 0
+) -> DataFrame:
+    """Number the rows of ``seen`` that the stored dimension lacks on from its greatest id.
+
+    Ids up to ``given`` are never handed out again, also where their rows were withdrawn.
+    """
     stored = warehouse.table(table)
-    new = seen.alias("s").join(stored.alias("d"), _same("s", "d", columns), "left_anti")
+    new = seen.alias("s").join(stored.alias("d"), same_row("s", "d", columns), "left_anti")
     numbered = number_rows(new, columns, id_column)
     if numbered.isEmpty():
         return stored
-    last = stored.select(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
+    last = max(given, stored.select(F.coalesce(F.max(id_column), F.lit(0))).first()[0])
     numbered = numbered.withColumn(id_column, F.col(id_column) + F.lit(last))
     return warehouse.publish_table(stored.unionByName(numbered), table)
 
@@ -88,7 +99,9 @@ def add_extract(warehouse: Warehouse, citations: DataFrame, record_date: dt.date
     if log.where(F.col("record_date") == F.lit(record_date)).isEmpty():
         before = log.agg(*[F.max(i).alias(i) for i in IDS]).first()
         extract = star.staging(citations.where(F.col("record_date") == F.lit(record_date)))
-        dims = [extend_dimension(warehouse, t, i, columns, members(extract)) for t, i, columns, members in DIMENSIONS]
+        dims = [
+            extend_dimension(warehouse, t, i, columns, members(extract), before[i]) for t, i, columns, members in DIMENSIONS
+        ]
         locations, cuisines, violations = dims
         new_locations = locations.where(F.col("location_id") > before.location_id)
         new_violations = violations.where(F.col("violation_id") > before.violation_id)
