@@ -43,6 +43,7 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 KNOWN_WORDS = 1 << 20
 LONG_WORD = 62
 RANK_SLOTS = 1 << 16
+CHUNK_IDS = 1 << 20
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
@@ -140,12 +141,11 @@ def as_variable(value: DataFrame, kind: str) -> Column:
 
 
 class Vocabulary:
-    """Ranks as Spark literals: ``rank`` of a piece, and by id the ``pieces`` and ``codes`` (the id in four bytes)."""
+    """The ranks of all pieces, also as a Spark literal that ``rank`` looks a piece up in."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.ranks = read_ranks(path)
-        codes = [rank.to_bytes(4, "little") for rank in self.ranks.values()]
-        table = pa.table({"piece": list(self.ranks), "id": pa.array(self.ranks.values(), pa.int32()), "code": codes})
+        table = pa.table({"piece": list(self.ranks), "id": pa.array(self.ranks.values(), pa.int32())})
         rows = spark.createDataFrame(table).withColumn("slot", self._slot(F.col("piece")))
         held = rows.groupBy("slot").agg(F.collect_list(F.struct("piece", "id")).alias("held"))
         slots = spark.range(RANK_SLOTS).select(F.col("id").cast("int").alias("slot")).join(held, "slot", "left")
@@ -153,10 +153,6 @@ class Vocabulary:
         self._slots = as_variable(
             in_order.select(F.transform("slots", lambda s: F.map_from_entries(s["held"]))), "ARRAY<MAP<BINARY, INT>>"
         )
-        every_id = spark.range(max(self.ranks.values()) + 1).select(F.col("id").cast("int"))
-        by_id = every_id.join(rows, "id", "left").agg(F.sort_array(F.collect_list(F.struct("id", "piece", "code"))).alias("ids"))
-        self.pieces = as_variable(by_id.select("ids.piece"), "ARRAY<BINARY>")
-        self.codes = as_variable(by_id.select("ids.code"), "ARRAY<BINARY>")
 
     @staticmethod
     def _slot(piece: Column) -> Column:
@@ -309,16 +305,47 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, known: KnownWords | None = N
     return found.select("doc_id", F.when(F.size(rare) == 0, parts[0]).otherwise(whole).alias("ids"))
 
 
-def joined(parts: Column) -> Column:
-    """Binary pieces of an array one after another."""
-    return F.array_join(parts.cast("array<string>"), "").cast("binary")
-
-
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids stand for."""
-    return joined(F.transform(ids, lambda i: vocabulary.pieces[i]))
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(doc_id, n_tokens, packed, decoded) of rows with ``ids``, one for one.
 
+    ``packed`` holds the ids as little-endian 32-bit numbers and ``decoded`` the bytes
+    that they stand for: the ids' pieces one after another. No ids give empty bytes.
+    """
+    pieces = [b""] * (max(vocabulary.ranks.values()) + 1)
+    for piece, rank in vocabulary.ranks.items():
+        pieces[rank] = piece
+    lengths = np.array([len(piece) for piece in pieces])
+    starts = np.cumsum(lengths) - lengths
+    shared = encoded.sparkSession.sparkContext.broadcast((starts, lengths, b"".join(pieces)))  # the vocabulary's size
+
+    def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts, lengths, joined = shared.value
+        joined = np.frombuffer(joined, np.uint8)
+        for batch in batches:
+            lists = batch.column("ids")
+            offsets, ids = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy()
+            row = 0
+            while row < len(lists):
+                end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_IDS, "right")) - 1)
+                held = ids[offsets[row] : offsets[end]]
+                bounds = offsets[row : end + 1] - offsets[row]
+                ends = np.concatenate([[0], np.cumsum(lengths[held])])
+                data = np.empty(ends[-1], np.uint8)
+                for at in range(0, len(held), CHUNK_IDS):  # more than one for a very long text only
+                    some = held[at : at + CHUNK_IDS]
+                    data[ends[at] : ends[at + len(some)]] = joined[ranges(starts[some], lengths[some])]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").slice(row, end - row),
+                        pa.array(np.diff(bounds)),
+                        binaries(held.astype("<u4"), bounds * 4),
+                        binaries(data, ends[bounds]),
+                    ],
+                    names=["doc_id", "n_tokens", "packed", "decoded"],
+                )
+                row = end
 
-def packed(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The ids as little-endian 32-bit numbers, one after another."""
-    return joined(F.transform(ids, lambda i: vocabulary.codes[i]))
+    return encoded.select("doc_id", "ids").mapInArrow(join, "doc_id long, n_tokens long, packed binary, decoded binary")

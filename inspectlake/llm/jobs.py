@@ -102,12 +102,9 @@ def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, and the document back from them, as digests."""
     vocabulary = byte_pairs.Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ids = F.col("ids")
-    return byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.packed(ids, vocabulary), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return byte_pairs.decode(encoded, vocabulary).select(
+        "doc_id", "n_tokens", F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
