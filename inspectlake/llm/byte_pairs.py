@@ -153,6 +153,11 @@ class Vocabulary:
         self._slots = as_variable(
             in_order.select(F.transform("slots", lambda s: F.map_from_entries(s["held"]))), "ARRAY<MAP<BINARY, INT>>"
         )
+        opening = self._slot(F.substring("piece", 1, 3)).alias("slot")
+        longest = rows.groupBy(opening).agg(F.max(F.octet_length("piece")).alias("longest"))
+        reach = spark.range(RANK_SLOTS).select(F.col("id").cast("int").alias("slot")).join(longest, "slot", "left")
+        by_slot = reach.agg(F.sort_array(F.collect_list(F.struct("slot", F.coalesce("longest", F.lit(2)).alias("longest")))).alias("slots"))
+        self._reach = as_variable(by_slot.select("slots.longest"), "ARRAY<INT>")
 
     @staticmethod
     def _slot(piece: Column) -> Column:
@@ -176,8 +181,10 @@ class Vocabulary:
             return self.rank(F.substring(word, start + 1, end - start))
 
         def merges_from(start: Column) -> Column:
+            # No piece that opens with these three bytes is longer; two bytes are always tried.
+            reach = F.greatest(self._reach[self._slot(F.substring(word, start + 1, 3))], F.lit(2))
             return F.transform(
-                F.sequence(start + 2, size), lambda end: part(start, end).cast("long") * 4096 + (start * 64 + end)
+                F.sequence(start + 2, F.least(start + reach, size)), lambda end: part(start, end).cast("long") * 4096 + (start * 64 + end)
             )
 
         def merge(cuts: Column, code: Column) -> Column:
