@@ -23,11 +23,12 @@ from inspectlake.workspace import run_dir
 
 
 def _file_stream(spark: SparkSession, folder: str, schema, pattern: str, files_per_batch: int | None) -> DataFrame:
-    """Parquet files arriving in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files arriving in ``folder`` whose names match ``pattern``, or inside folders that match it."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A stream takes a single file only where its path is a pattern; braces make any name one.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def record_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inspectlake.streaming import jobs as m
-from inspectlake.sources.tables import read_api_records
+from inspectlake.sources.tables import read_api_records, read_table
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -24,6 +24,15 @@ def test_stream_on_odd_rows(spark, data_root, job, sql):
     assert_matches_sql(job(spark, f"{data_root}/odd"), sql, f"{data_root}/odd")
 
 
+@pytest.mark.parametrize("job,sql", [
+    (m.stream_closure_alerts_job, m.STREAM_CLOSURE_ALERTS_SQL),
+])
+def test_stream_over_a_table_of_many_files(spark, sf_dir, tmp_path, job, sql):
+    for name in ("api_records", "later_records", "citations"):
+        read_table(spark, sf_dir, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_matches_sql(job(spark, str(tmp_path)), sql, sf_dir)
+
+
 def test_restart_neither_loses_nor_repeats(spark, sf_dir, tmp_path):
     raw = read_api_records(spark, sf_dir)
     landing, lake, checkpoint = (str(tmp_path / p) for p in ("landing", "lake", "checkpoint"))
