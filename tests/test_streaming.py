@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inspectlake.streaming import jobs as m
+from inspectlake.streaming import notices
 from inspectlake.sources.tables import read_api_records, read_table
 from tests.compare import assert_matches_sql
 
@@ -27,6 +28,7 @@ def test_stream_on_odd_rows(spark, data_root, job, sql):
 @pytest.mark.parametrize("job,sql", [
     (m.stream_closure_alerts_job, m.STREAM_CLOSURE_ALERTS_SQL),
     (m.stream_daily_citation_counts_job, m.STREAM_DAILY_CITATION_COUNTS_SQL),
+    (notices.stream_grade_notices_job, notices.STREAM_GRADE_NOTICES_SQL),
 ])
 def test_stream_over_a_table_of_many_files(spark, sf_dir, tmp_path, job, sql):
     for name in ("api_records", "later_records", "citations"):
