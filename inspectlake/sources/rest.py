@@ -14,7 +14,8 @@ with an optional app token and an optional ``username`` and ``password``; ``path
 ``page-<offset>.jsonl`` (one JSON object per line) from a folder, or the
 folders ``offset=<offset>/`` that ``DataFrame.write.partitionBy("offset").text``
 produces, on a local or mounted file system, which is how fetched pages are
-replayed and tested.
+replayed and tested. With ``gaps`` set to true, positions between two pages may be missing:
+each page is read as it is, and none is planned where there is no file.
 
 ``inspections_by_date`` is the same source with each record's inspection_date beside
 it. A condition such as ``where(inspection_date > d)`` is sent along with every
@@ -72,8 +73,16 @@ class InspectionApiReader(DataSourceReader):
         self.page_size = int(options.get("page_size", DEFAULT_PAGE_SIZE))
         self.retries = int(options.get("retries", DEFAULT_RETRIES))
         self.backoff = float(options.get("backoff_seconds", 1.0))
+        self.gaps = "url" not in options and options.get("gaps", "false").lower() == "true"
 
     def partitions(self) -> list[PagePartition]:
+        if self.gaps:
+            offsets = sorted(with_retries(self._offsets, self.retries, self.backoff))
+            ends = [*offsets[1:], sys.maxsize]
+            if self.limit is not None:  # of positions
+                ends = [min(end, self.limit) for end in ends]
+            kept = [PagePartition(offset, end - offset) for offset, end in zip(offsets, ends, strict=False) if offset < end]
+            return kept or [PagePartition(0, 0)]
         count = self._count_http if "url" in self.options else self._count_files
         end = total = with_retries(count, self.retries, self.backoff)
         if self.limit is not None and self.limit < total:
@@ -95,10 +104,13 @@ class InspectionApiReader(DataSourceReader):
     def _count_http(self) -> int:
         return int(self._get({"$select": "count(*) AS n"})[0]["n"])
 
-    def _count_files(self) -> int:
+    def _offsets(self) -> list[int]:
         names = os.listdir(self._folder())
         offsets = [int(n[7:]) for n in names if n.startswith("offset=")]
-        offsets += [int(n[5:-6]) for n in names if n.startswith("page-") and n.endswith(".jsonl")]
+        return offsets + [int(n[5:-6]) for n in names if n.startswith("page-") and n.endswith(".jsonl")]
+
+    def _count_files(self) -> int:
+        offsets = self._offsets()
         return max(offsets) + len(self._fetch_file(max(offsets), sys.maxsize)) if offsets else 0
 
     def _fetch_http(self, offset: int, size: int) -> list[str]:
@@ -132,6 +144,9 @@ class InspectionApiReader(DataSourceReader):
             return
         fetch = self._fetch_http if "url" in self.options else self._fetch_file
         at, end = partition.offset, partition.offset + partition.size
+        if self.gaps:
+            yield from enumerate(with_retries(lambda: fetch(at, end - at), self.retries, self.backoff), at)
+            return
         while at < end:  # a source may answer with fewer records than asked for
             records = with_retries(lambda: fetch(at, end - at), self.retries, self.backoff)[: end - at]
             if not records:
@@ -142,7 +157,7 @@ class InspectionApiReader(DataSourceReader):
 
 
 class InspectionApiSource(DataSource):
-    """Options: url or path, limit, page_size, retries, order, app_token, username, password, backoff_seconds."""
+    """Options: url or path, gaps, limit, page_size, retries, order, app_token, username, password, backoff_seconds."""
 
     @classmethod
     def name(cls) -> str:

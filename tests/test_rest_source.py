@@ -63,6 +63,20 @@ def test_missing_page_fails_after_retries(spark, tmp_path):
         df.collect()
 
 
+def test_gaps_between_pages_take_no_partitions(spark, tmp_path):
+    rest.register(spark)
+    records = _records(5)
+    _write_pages(tmp_path / "pages", records[:2], 10)
+    with open(rest.page_file(str(tmp_path / "pages"), 10**11), "w", encoding="utf-8") as handle:
+        handle.writelines(json.dumps(r) + "\n" for r in records[2:])
+    source = spark.read.format("inspection_api").option("path", str(tmp_path / "pages")).option("gaps", "true")
+    df = source.load()
+    assert df.rdd.getNumPartitions() == 2
+    assert {r.record_position: json.loads(r.record)["camis"] for r in df.collect()} == {
+        p: r["camis"] for p, r in zip([0, 1, 10**11, 10**11 + 1, 10**11 + 2], records, strict=True)}
+    assert source.option("limit", str(10**11 + 1)).load().count() == 3
+
+
 def test_retry_three_times_then_succeed():
     calls = []
 
