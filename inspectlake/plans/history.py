@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from inspectlake.functions.flags import is_inspected, whole_days
 from inspectlake.operators.extracts import inspected_rows
+from inspectlake.operators.joins import lookup_join
 from inspectlake.schema import CITATION_COLUMNS, CITATION_KEY, INSPECTION_KEY
 from inspectlake.sources.tables import read_citations
+from inspectlake.workspace import stored
 
 WINDOW_DAYS = 1095
 
@@ -150,9 +152,15 @@ def three_year_window_check(citations: DataFrame, window_days: int = WINDOW_DAYS
 
 
 def duplicate_citations(citations: DataFrame) -> DataFrame:
-    """Rows occurring two or more times within one extract, with their copy count."""
+    """Rows occurring two or more times within one extract, with their copy count.
+
+    Few rows repeat. Their hashes are found first, so that only rows with such a hash are held and compared whole.
+    """
+    hashed = citations.withColumn("_row", F.xxhash64(*CITATION_COLUMNS))
+    repeated = stored(hashed.groupBy("_row").agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2").select("_row"))
     return (
-        citations.groupBy(*CITATION_COLUMNS)
+        lookup_join(hashed, repeated, ["_row"], "left_semi")
+        .groupBy(*CITATION_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

@@ -23,3 +23,8 @@ def test_history_matches_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=IDS)
 def test_history_on_odd_rows(spark, data_root, job, sql):
     assert_matches_sql(job(spark, f"{data_root}/odd"), sql, f"{data_root}/odd")
+
+
+def test_only_rows_that_may_repeat_are_grouped_whole(spark, sf_dir):
+    plan = m.duplicate_citations_job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan
