@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from inspectlake.functions.flags import is_closure, month_start, whole_days
 from inspectlake.operators.extracts import latest_inspected
-from inspectlake.schema import CITATION_COLUMNS, DOUBLE_COLUMNS, INSPECTION_KEY, LETTER_GRADES
+from inspectlake.schema import CITATION_COLUMNS, CITATION_KEY, DOUBLE_COLUMNS, INSPECTION_KEY, LETTER_GRADES
 from inspectlake.sources.tables import read_citations, read_posted_citations
 from inspectlake.workspace import run_dir
 
@@ -134,10 +134,14 @@ def extract_drift_report(citations: DataFrame) -> DataFrame:
 
 
 def compact_history(citations: DataFrame) -> DataFrame:
-    """Every distinct row once per unbroken series of extracts that hold it in the same number of copies."""
+    """Every distinct row once per unbroken series of extracts that hold it in the same number of copies.
+
+    All steps group by the citation key and more, so rows are shuffled once, by that key.
+    """
     dates = citations.select(F.array_sort(F.collect_set("record_date"))).scalar()
     held = (
-        citations.groupBy(*VERSION_COLUMNS, "record_date")
+        citations.repartition(*CITATION_KEY)
+        .groupBy(*VERSION_COLUMNS, "record_date")
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("_dates", dates)
         .withColumn("_place", F.array_position("_dates", F.col("record_date")))

@@ -24,3 +24,8 @@ def test_history_that_lost_rows_is_refused(spark, data_root):
     m.check_rebuilds(history, citations)
     with pytest.raises(ValueError, match="does not rebuild"):
         m.check_rebuilds(history.where("boro <> 'QUEENS'"), citations)
+
+
+def test_history_shuffles_rows_once(spark, data_root):
+    history = m.compact_history(read_citations(spark, f"{data_root}/sf0.001"))
+    assert history._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(") == 1
