@@ -33,6 +33,8 @@ from inspectlake.workspace import run_dir
 FACT = "fact_inspect_parts"
 LOG = "star_extracts"
 START = "start"
+#: Extracts are few, so a task that writes one partition for each needs no sort.
+OPEN_FILES = 8
 IDS = ("location_id", "cuisine_id", "violation_id")
 #: Each dimension's table, id, columns in numbering order, and distinct rows of staged citations.
 DIMENSIONS = [
@@ -61,7 +63,7 @@ def start_star_schema(warehouse: Warehouse, citations: DataFrame) -> None:
     built = [f(staged) for f in (star.dim_location, star.dim_cuisine, star.dim_violation)]
     dims = [warehouse.publish_table(dim, table) for (table, *_), dim in zip(DIMENSIONS, built, strict=True)]
     fact = star.fact_inspect(staged, *dims).select("*", _part(None))
-    warehouse.publish_table(fact, FACT, partition_by=["added_with"])
+    warehouse.publish_table(fact, FACT, partition_by=["added_with"], open_files=OPEN_FILES)
     warehouse.publish_view(f"SELECT {', '.join([*IDS, *FACT_COLUMNS])} FROM {warehouse.name(FACT)}", "fact_inspect")
     warehouse.publish_table(_progress(dims, citations.select("record_date").distinct()), LOG)
 

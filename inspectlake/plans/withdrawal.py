@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from inspectlake.operators.joins import lookup_join
 from inspectlake.plans import star, star_upkeep
-from inspectlake.plans.star_upkeep import DIMENSIONS, FACT, LOG, START, extract_label, same_row, start_star_schema
+from inspectlake.plans.star_upkeep import (
+    DIMENSIONS,
+    FACT,
+    LOG,
+    OPEN_FILES,
+    START,
+    extract_label,
+    same_row,
+    start_star_schema,
+)
 from inspectlake.plans.warehouse import load_base_table
 from inspectlake.schema import CITATION_COLUMNS, FACT_COLUMNS, LOCATION_COLUMNS, LOCATION_KEYS
 from inspectlake.sinks.catalog import Warehouse
@@ -31,7 +40,7 @@ BASE = "base_table"
 def start_tables(warehouse: Warehouse, citations: DataFrame) -> None:
     """Store ``citations`` as a lake of extracts, with the base table and star schema built on it."""
     label = F.date_format("record_date", "yyyyMMdd'T'HHmmssSSSSSS").alias("extract")
-    warehouse.publish_table(citations.select(*CITATION_COLUMNS, label), LAKE, partition_by=["extract"])
+    warehouse.publish_table(citations.select(*CITATION_COLUMNS, label), LAKE, partition_by=["extract"], open_files=OPEN_FILES)
     load_base_table(warehouse, [LAKE])
     start_star_schema(warehouse, warehouse.table(LAKE).select(*CITATION_COLUMNS))
 
@@ -51,7 +60,8 @@ def trim_star_schema(warehouse: Warehouse, remaining: DataFrame, record_date: dt
     kept_in = F.when(F.col("added_with") == extract_label(record_date), START).otherwise(F.col("added_with"))
     columns = [*star_upkeep.IDS, *FACT_COLUMNS]
     # Facts first: a second try still finds the dimension rows that must go.
-    warehouse.publish_table(facts.select(*columns, kept_in.alias("added_with")), FACT, partition_by=["added_with"])
+    kept = facts.select(*columns, kept_in.alias("added_with"))
+    warehouse.publish_table(kept, FACT, partition_by=["added_with"], open_files=OPEN_FILES)
     for dim, table in trimmed:
         warehouse.publish_table(dim.select(*warehouse.table(table).columns), table)
 

@@ -56,3 +56,12 @@ def test_no_extract_left(spark, data_root, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), name="withdrawal_of_all")
     m.start_tables(warehouse, citations.where(F.col("record_date") == F.lit(only)))
     assert m.withdraw_extract(warehouse, only).isEmpty()
+
+
+def test_few_partitions_are_written_without_sorting_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), name="unsorted")
+    rows = spark.range(0, 6, 1, 1).withColumn("part", F.col("id") % 2)  # partitions alternate
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    table = warehouse.publish_table(rows, "alternating", ["part"], open_files=4)
+    assert sorted(map(tuple, table.collect())) == [(i, i % 2) for i in range(6)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
