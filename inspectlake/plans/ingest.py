@@ -60,25 +60,20 @@ def row_limit_of(runs: DataFrame, run: Column) -> int | None:
 def conform_report(records: DataFrame) -> DataFrame:
     """Per declared column and per undeclared key: status, present and bad counts."""
     fields = with_fields(records)
-    entries = fields.select(F.explode("_fields").alias("column_name", "_value"))
-    per_key = entries.groupBy("column_name").agg(
+    # A plain explode would parse each record several times more, to filter out those without keys beforehand.
+    entries = fields.select(F.explode_outer("_fields").alias("column_name", "_value"))
+    per_key = entries.where(F.col("column_name").isNotNull()).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("_occurs"), F.count("_value").alias("present")
     )
     bad = fields.select(*unconvertible_flags()).agg(*[F.count_if(c).alias(c) for c in CITATION_COLUMNS])
     bad_long = bad.unpivot([], CITATION_COLUMNS, "column_name", "bad")
-    declared = bad_long.join(per_key, "column_name", "left").select(
+    status = F.when(F.col("bad").isNull(), "extra").when(F.col("_occurs") > 0, "typed").otherwise("missing")
+    return bad_long.join(per_key, "column_name", "full").select(
         "column_name",
-        F.when(F.coalesce(F.col("_occurs"), F.lit(0)) > 0, "typed").otherwise("missing").alias("status"),
+        status.alias("status"),
         F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
-        F.col("bad").cast("bigint").alias("bad"),
+        F.coalesce("bad", F.lit(0)).cast("bigint").alias("bad"),
     )
-    extra = per_key.where(~F.col("column_name").isin(*CITATION_COLUMNS)).select(
-        "column_name",
-        F.lit("extra").alias("status"),
-        F.col("present").cast("bigint"),
-        F.lit(0).cast("bigint").alias("bad"),
-    )
-    return declared.unionByName(extra)
 
 
 def quarantine(records: DataFrame) -> DataFrame:

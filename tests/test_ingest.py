@@ -114,3 +114,17 @@ def test_same_day_rerun_replaces_snapshot(spark, sf_dir, tmp_path):
     assert first == second and snapshots == ["2024-1-5-restaurant_inspection_extract.parquet"]
     files = list((tmp_path / snapshots[0]).glob("*.parquet"))
     assert files and all(".gz." in f.name for f in files)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_type_is_converted_by_one_expression(spark):
+    typed = typed_records(unique_records(_raw(spark, [])))
+    assert _plan(typed).count("try_cast(") == 2  # numbers and dates
+
+
+def test_report_parses_each_record_once_a_pass(spark):
+    report = m.conform_report(unique_records(_raw(spark, [])))
+    assert _plan(report).count("from_json(") == 2  # declared columns, then keys
